@@ -99,3 +99,90 @@ def tier_reconciliation(spark: SparkSession, tables_dir: str, since=HOT_RETENTIO
     window = F.col("processing_time") >= F.lit(since)
     return dedupe.tier_reconciliation(hot_events(spark, tables_dir).where(window),
                                       archive_events(spark, tables_dir).where(window))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+_ENRICHED = ("timestamp, event_id, event_type, service_name, severity, message, processing_time, cpu_usage, "
+             "memory_usage_mb, disk_io_rate, network_latency_ms, user_id, ai_score, ai_category")
+_MINUTE = "timezone('UTC', date_trunc('minute', timezone('UTC', timestamp)))"
+_DAY = "CAST(timezone('UTC', timestamp) AS DATE)"
+_METRICS_LONG = """(SELECT service_name, metric, value FROM (
+  SELECT service_name, 'cpu_usage' AS metric, cpu_usage AS value FROM archive_events {where}
+  UNION ALL SELECT service_name, 'memory_usage_mb', CAST(memory_usage_mb AS DOUBLE) FROM archive_events {where}
+  UNION ALL SELECT service_name, 'disk_io_rate', disk_io_rate FROM archive_events {where}
+  UNION ALL SELECT service_name, 'network_latency_ms', CAST(network_latency_ms AS DOUBLE) FROM archive_events {where})
+  WHERE service_name IS NOT NULL AND value IS NOT NULL AND NOT isnan(value))"""
+
+EVENTS_PER_MINUTE_BY_SERVICE_SQL = f"""SELECT service_name, {_MINUTE} AS minute, count(*) AS events,
+  count(*) FILTER (WHERE severity IN ('CRITICAL', 'ERROR')) AS critical_or_error
+FROM archive_events WHERE timestamp IS NOT NULL AND service_name IS NOT NULL GROUP BY ALL"""
+SEVERITY_BY_SERVICE_SQL = "SELECT service_name, severity, count(*) AS events FROM archive_events GROUP BY ALL"
+HOURLY_ERROR_RATE_BY_SERVICE_SQL = """SELECT service_name,
+  timezone('UTC', date_trunc('hour', timezone('UTC', timestamp))) AS hour, count(*) AS events,
+  count(*) FILTER (WHERE severity IN ('ERROR', 'CRITICAL')) AS errors,
+  count(*) FILTER (WHERE severity IN ('ERROR', 'CRITICAL')) / count(*) AS error_rate
+FROM archive_events WHERE timestamp IS NOT NULL AND service_name IS NOT NULL GROUP BY ALL"""
+TOP_SERVICES_BY_ALERTS_SQL = """SELECT CAST(row_number() OVER (ORDER BY alerts DESC, service_name) AS INTEGER) AS rank,
+  service_name, alerts, critical FROM (
+  SELECT service_name, count(*) AS alerts, count(*) FILTER (WHERE severity = 'CRITICAL') AS critical
+  FROM archive_events WHERE service_name IS NOT NULL AND severity IN ('CRITICAL', 'ERROR') GROUP BY 1)
+ORDER BY alerts DESC, service_name LIMIT 10"""
+BUSIEST_MINUTES_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY events DESC, minute) AS INTEGER) AS rank,
+  minute, events, services FROM (
+  SELECT {_MINUTE} AS minute, count(*) AS events, count(DISTINCT service_name) AS services
+  FROM archive_events WHERE timestamp IS NOT NULL GROUP BY 1)
+ORDER BY events DESC, minute LIMIT 20"""
+COLD_HISTORY_HEALTH_SQL = f"""SELECT {_DAY} AS day, count(*) AS total_events,
+  count(*) FILTER (WHERE severity = 'CRITICAL') AS critical_events,
+  count(*) FILTER (WHERE severity = 'ERROR') AS error_events,
+  count(*) FILTER (WHERE ai_category IN ('ANOMALY', 'CRITICAL_ANOMALY')) AS anomaly_events
+FROM archive_events
+WHERE timestamp >= TIMESTAMPTZ '2026-10-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-10-29 00:00:00+00'
+GROUP BY 1"""
+READ_COLD_TIER_SQL = f"""SELECT {_ENRICHED} FROM archive_events
+WHERE timestamp >= TIMESTAMPTZ '2026-10-10 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-10-17 00:00:00+00'"""
+DAILY_SERVICE_SCORECARD_SQL = f"""SELECT service_name, {_DAY} AS day, count(*) AS events,
+  count(*) FILTER (WHERE severity IN ('ERROR', 'CRITICAL')) AS errors,
+  count(*) FILTER (WHERE ai_category IN ('ANOMALY', 'CRITICAL_ANOMALY')) AS anomalies,
+  avg(network_latency_ms) AS mean_latency_ms, count(DISTINCT user_id) AS users
+FROM archive_events WHERE timestamp IS NOT NULL AND service_name IS NOT NULL GROUP BY ALL"""
+COLD_PARTITION_COUNTS_SQL = """SELECT service_name, event_type, count(*) AS events, min(timestamp) AS first_event,
+  max(timestamp) AS last_event FROM archive_events GROUP BY ALL"""
+METRIC_SUMMARY_BY_SERVICE_SQL = f"""SELECT service_name, metric, count(*) AS n, min(value) AS min_value,
+  max(value) AS max_value, avg(value) AS mean FROM {_METRICS_LONG.format(where='')} GROUP BY ALL"""
+FIT_SERVICE_BASELINE_SQL = f"""SELECT service_name, metric, count(*) AS n, avg(value) AS mean,
+  stddev_pop(value) AS stddev
+FROM {_METRICS_LONG.format(where="WHERE processing_time < TIMESTAMPTZ '2026-10-15 00:00:00+00'")} GROUP BY ALL"""
+REPLAY_DUPLICATE_REPORT_SQL = """WITH d AS (SELECT event_id, count(*) AS n FROM archive_events
+  WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2),
+s AS (SELECT DISTINCT event_id, service_name FROM archive_events WHERE event_id IS NOT NULL)
+SELECT s.service_name, count(*) AS duplicated_ids, sum(d.n - 1) AS extra_rows
+FROM s JOIN d USING (event_id) GROUP BY 1"""
+TIER_RECONCILIATION_SQL = """WITH h AS (SELECT event_id, count(*) AS n FROM hot_events
+  WHERE processing_time >= TIMESTAMPTZ '2026-10-15 00:00:00+00' AND event_id IS NOT NULL GROUP BY 1),
+c AS (SELECT event_id, count(*) AS n FROM archive_events
+  WHERE processing_time >= TIMESTAMPTZ '2026-10-15 00:00:00+00' AND event_id IS NOT NULL GROUP BY 1)
+SELECT event_id, coalesce(h.n, 0) AS hot_rows, coalesce(c.n, 0) AS cold_rows,
+  CASE WHEN c.n IS NULL THEN 'hot_only' WHEN h.n IS NULL THEN 'cold_only' ELSE 'count_mismatch' END AS status
+FROM h FULL OUTER JOIN c USING (event_id) WHERE coalesce(h.n, 0) <> coalesce(c.n, 0)"""
+
+
+def _z_sql(metric: str) -> str:
+    v = f"CAST(h.{metric} AS DOUBLE)"
+    return (f"CASE WHEN {v} IS NULL OR isnan({v}) OR b_{metric}.stddev IS NULL OR b_{metric}.stddev = 0 THEN NULL "
+            f"ELSE abs(({v} - b_{metric}.mean) / b_{metric}.stddev) END")
+
+
+_BASELINE_METRICS = ("cpu_usage", "memory_usage_mb", "disk_io_rate", "network_latency_ms")
+BASELINE_SCORE_EVENTS_SQL = f"""WITH b AS ({FIT_SERVICE_BASELINE_SQL}),
+z AS (SELECT h.*, greatest({', '.join(_z_sql(m) for m in _BASELINE_METRICS)}) AS zmax
+  FROM hot_events h
+  {' '.join(f"LEFT JOIN b AS b_{m} ON b_{m}.service_name = h.service_name AND b_{m}.metric = '{m}'"
+            for m in _BASELINE_METRICS)}),
+s AS (SELECT *, 0.1 + 0.2 * (CASE WHEN zmax IS NULL THEN 0 ELSE least(zmax, 4) END) AS score FROM z)
+SELECT timestamp, event_id, event_type, service_name, severity, message, processing_time, cpu_usage, memory_usage_mb,
+  disk_io_rate, network_latency_ms, user_id, score AS ai_score,
+  CASE WHEN score >= 0.7 THEN 'CRITICAL_ANOMALY' WHEN score >= 0.5 THEN 'ANOMALY' ELSE 'NORMAL' END AS ai_category
+FROM s"""

@@ -196,3 +196,123 @@ def message_template_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.message_templates(hot_events(spark, tables_dir))
 
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views under their names; each
+# states what the job of the same name returns and is compared with it in tests.
+
+_ENRICHED = ("timestamp, event_id, event_type, service_name, severity, message, processing_time, cpu_usage, "
+             "memory_usage_mb, disk_io_rate, network_latency_ms, user_id, ai_score, ai_category")
+_NEWEST = "timestamp DESC NULLS LAST, event_id DESC NULLS LAST, processing_time DESC"
+_DASHBOARD_VIEW = f"""(SELECT {_ENRICHED} FROM hot_events
+  WHERE severity IN ('WARNING', 'ERROR', 'CRITICAL') AND event_type = 'WINDOWS_LOG'
+  ORDER BY {_NEWEST} LIMIT 500)"""
+_HEALTH = """count(*) AS total_events,
+  count(*) FILTER (WHERE severity = 'CRITICAL') AS critical_events,
+  count(*) FILTER (WHERE severity = 'ERROR') AS error_events,
+  count(*) FILTER (WHERE ai_category IN ('ANOMALY', 'CRITICAL_ANOMALY')) AS anomaly_events"""
+
+
+def _distribution_sql(column: str, source: str) -> str:
+    return f"""SELECT {column}, count(*) AS events,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, {column}) AS INTEGER) AS rank
+FROM {source} WHERE {column} IS NOT NULL GROUP BY {column}"""
+
+
+def _minutes_sql(source: str) -> str:
+    return f"""WITH m AS (
+  SELECT date_trunc('minute', timezone('UTC', timestamp)) AS minute, count(event_id) AS n
+  FROM {source} WHERE timestamp IS NOT NULL GROUP BY 1),
+grid AS (
+  SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute FROM m)
+SELECT timezone('UTC', grid.minute) AS minute, coalesce(m.n, 0) AS event_count
+FROM grid LEFT JOIN m USING (minute)"""
+
+
+HEALTH_METRICS_SQL = f"SELECT {_HEALTH} FROM hot_events"
+EVENT_TYPE_DISTRIBUTION_SQL = _distribution_sql("event_type", "hot_events")
+SEVERITY_DISTRIBUTION_SQL = _distribution_sql("severity", "hot_events")
+EVENTS_OVER_TIME_SQL = _minutes_sql("hot_events")
+FILTER_SEVERITY_SQL = f"SELECT {_ENRICHED} FROM hot_events WHERE severity IN ('ERROR', 'CRITICAL', 'WARNING')"
+FILTER_SERVICE_SQL = f"SELECT {_ENRICHED} FROM hot_events WHERE service_name IN ('auth-service', 'CBS', 'unknown')"
+FILTER_EVENT_TYPE_SQL = f"SELECT {_ENRICHED} FROM hot_events WHERE event_type IN ('WINDOWS_LOG')"
+FILTER_COMBINED_SQL = f"""SELECT {_ENRICHED} FROM hot_events
+WHERE severity IN ('ERROR', 'CRITICAL') AND event_type IN ('CPU_SPIKE', 'APPLICATION_ERROR')"""
+LATEST_EVENTS_SQL = f"""SELECT {_ENRICHED}, CAST(row_number() OVER (ORDER BY {_NEWEST}) AS INTEGER) AS rank
+FROM hot_events ORDER BY {_NEWEST} LIMIT 1000"""
+LATEST_EVENTS_PER_SERVICE_SQL = f"""SELECT * FROM (
+  SELECT {_ENRICHED}, CAST(row_number() OVER (PARTITION BY service_name ORDER BY {_NEWEST}) AS INTEGER) AS rank
+  FROM hot_events WHERE service_name IS NOT NULL) WHERE rank <= 5"""
+SEARCH_EVENTS_SQL = f"""SELECT {_ENRICHED} FROM hot_events
+WHERE list_contains(regexp_split_to_array(lower(message), '[^\\p{{L}}\\p{{Nd}}]+'), 'failed')
+  AND list_contains(regexp_split_to_array(lower(message), '[^\\p{{L}}\\p{{Nd}}]+'), 'timeouterror')"""
+DASHBOARD_VIEW_SQL = f"SELECT * FROM {_DASHBOARD_VIEW}"
+DASHBOARD_KPIS_SQL = f"SELECT {_HEALTH} FROM {_DASHBOARD_VIEW}"
+DASHBOARD_EVENT_TYPES_SQL = _distribution_sql("event_type", f"""(SELECT * FROM hot_events
+  WHERE severity IN ('ERROR', 'CRITICAL', 'WARNING') ORDER BY {_NEWEST} LIMIT 500)""")
+DASHBOARD_SEVERITIES_SQL = _distribution_sql("severity", f"""(SELECT * FROM hot_events
+  WHERE event_type IN ('WINDOWS_LOG') ORDER BY {_NEWEST} LIMIT 500)""")
+DASHBOARD_MINUTES_SQL = _minutes_sql(_DASHBOARD_VIEW)
+EVENT_TIMELINE_SQL = f"""SELECT *, CAST(row_number() OVER (ORDER BY timestamp ASC NULLS LAST,
+  event_id ASC NULLS LAST, processing_time ASC) AS INTEGER) AS position FROM {_DASHBOARD_VIEW}"""
+READ_HOT_TIER_SQL = f"SELECT {_ENRICHED} FROM hot_events"
+_RULE_POINTS = """(10 + CASE severity WHEN 'CRITICAL' THEN 50 WHEN 'ERROR' THEN 30 WHEN 'WARNING' THEN 15 ELSE 0 END
+  + CASE WHEN cpu_usage IS NULL OR isnan(cpu_usage) THEN 0
+         ELSE CAST(floor(least(greatest(cpu_usage, 0), 100) * 3 / 10) AS INTEGER) END)"""
+
+
+def _band_sql(score: str) -> str:
+    return f"""CASE WHEN {score} IS NULL OR isnan({score}) THEN 'NORMAL' WHEN {score} >= 0.7 THEN 'CRITICAL_ANOMALY'
+  WHEN {score} >= 0.5 THEN 'ANOMALY' ELSE 'NORMAL' END"""
+
+
+SCORE_EVENTS_SQL = f"""SELECT timestamp, event_id, event_type, service_name, severity, message, processing_time,
+  cpu_usage, memory_usage_mb, disk_io_rate, network_latency_ms, user_id,
+  CAST({_RULE_POINTS} AS DOUBLE) / 100 AS ai_score, {_band_sql(f'CAST({_RULE_POINTS} AS DOUBLE) / 100')} AS ai_category
+FROM hot_events"""
+CLASSIFY_EVENTS_SQL = f"""SELECT timestamp, event_id, event_type, service_name, severity, message, processing_time,
+  cpu_usage, memory_usage_mb, disk_io_rate, network_latency_ms, user_id, ai_score, {_band_sql('ai_score')} AS ai_category
+FROM hot_events"""
+ROUTE_ALERTS_SQL = f"""SELECT * FROM (SELECT {_ENRICHED},
+  CASE WHEN severity = 'CRITICAL' OR ai_category = 'CRITICAL_ANOMALY' THEN 'critical'
+       WHEN ai_category = 'ANOMALY' THEN 'anomaly' ELSE 'none' END AS route FROM hot_events)
+WHERE route <> 'none'"""
+SCORER_AGREEMENT_SQL = f"""SELECT ai_category AS stored, {_band_sql(f'CAST({_RULE_POINTS} AS DOUBLE) / 100')} AS rule,
+  count(*) AS events FROM hot_events GROUP BY ALL"""
+STAMP_PROCESSING_TIME_SQL = """SELECT timestamp, event_id, event_type, service_name, severity, message,
+  TIMESTAMPTZ '2026-11-01 00:00:00+00' AS processing_time, cpu_usage, memory_usage_mb, disk_io_rate,
+  network_latency_ms, user_id, ai_score, ai_category FROM hot_events"""
+EVENT_ID_CONFLICTS_SQL = """SELECT event_id, sum(n) AS rows, count(*) AS versions FROM (
+  SELECT event_id, count(*) AS n FROM hot_events WHERE event_id IS NOT NULL
+  GROUP BY event_id, timestamp, event_type, service_name, severity, message, cpu_usage, memory_usage_mb,
+           disk_io_rate, network_latency_ms, user_id)
+GROUP BY event_id HAVING count(*) >= 2"""
+VOCABULARY_DRIFT_SQL = """SELECT field, value, count(*) AS rows FROM (
+  SELECT 'severity' AS field, severity AS value FROM hot_events
+  WHERE severity NOT IN ('INFO', 'WARNING', 'ERROR', 'CRITICAL', 'UNKNOWN')
+  UNION ALL SELECT 'service_name', service_name FROM hot_events
+  WHERE service_name NOT IN ('CBS', 'CSI', 'auth-service', 'data-ingestion', 'analytics-engine', 'frontend-api',
+                             'user-management', 'unknown')
+  UNION ALL SELECT 'event_type', event_type FROM hot_events
+  WHERE event_type NOT IN ('WINDOWS_LOG', 'CPU_SPIKE', 'MEMORY_LEAK', 'DISK_OVERLOAD', 'NETWORK_LATENCY',
+                           'APPLICATION_ERROR', 'SERVICE_UNAVAILABLE', 'UNPARSED_LOG'))
+GROUP BY field, value"""
+NULL_FIELD_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS field, count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS rows FROM hot_events"
+    for c in ENRICHED_COLUMNS)
+MESSAGE_TEMPLATE_COUNTS_SQL = """SELECT regexp_replace(message, '[\\p{L}\\p{Nd}]*\\p{Nd}[\\p{L}\\p{Nd}]*', '<*>', 'g')
+  AS template, count(*) AS events, count(DISTINCT service_name) AS services
+FROM hot_events WHERE message IS NOT NULL GROUP BY 1"""
+DEDUPE_STORED_EVENTS_SQL = f"""SELECT {_ENRICHED} FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY processing_time DESC) AS rn
+  FROM hot_events WHERE event_id IS NOT NULL) WHERE rn = 1"""
+ALERT_INCIDENTS_SQL = """WITH a AS (
+  SELECT service_name, timestamp, severity,
+    lag(timestamp) OVER (PARTITION BY service_name ORDER BY timestamp) AS prev
+  FROM hot_events WHERE severity IN ('CRITICAL', 'ERROR') AND timestamp IS NOT NULL AND service_name IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR timestamp - prev > INTERVAL 5 MINUTE THEN 1 ELSE 0 END)
+  OVER (PARTITION BY service_name ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS incident FROM a)
+SELECT service_name, min(timestamp) AS incident_start, max(timestamp) AS incident_end, count(*) AS alerts,
+  count(*) FILTER (WHERE severity = 'CRITICAL') AS critical
+FROM s GROUP BY service_name, incident"""

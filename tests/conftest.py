@@ -1,0 +1,75 @@
+"""Shared fixtures: a local Spark session and the folder of test tables.
+
+TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+import tempfile
+from collections import Counter
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import SparkSession
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = (SparkSession.builder.master("local[4]").appName("logtide-tests")
+               .config("spark.ui.enabled", "false")
+               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.driver.memory", "6g")
+               .getOrCreate())
+    session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(scratch)
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sf001(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
+def normalize(value):
+    """A comparable form of one value: UTC-naive times, rounded floats, bytes."""
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, (float, Decimal)):
+        f = float(value)
+        if math.isnan(f):
+            return "nan"
+        return float(f"{f:.9g}")
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+    if isinstance(value, (list, tuple)):
+        return tuple(normalize(v) for v in value)
+    return value
+
+
+def multiset(rows) -> Counter:
+    return Counter(tuple(normalize(v) for v in row) for row in rows)
+
+
+def assert_same_rows(actual, expected, context: str = "") -> None:
+    a, e = multiset(actual), multiset(expected)
+    if a != e:
+        missing = list((e - a).elements())[:5]
+        extra = list((a - e).elements())[:5]
+        raise AssertionError(f"{context}: {sum(a.values())} rows vs {sum(e.values())} expected; "
+                             f"missing {missing}; unexpected {extra}")
