@@ -159,10 +159,10 @@ def stream_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedupe_events(spark: SparkSession, tables_dir: str, within_minutes: int = 60) -> DataFrame:
     """The topic stream without resent copies."""
     root = run_dir(spark, "dedupe")
-    kept = monitors.dedupe_events(topic_stream(spark, tables_dir), within_minutes)
-    q = monitors.start_append(kept, f"{root}/kept", f"{root}/ckpt", available_now())
+    q = monitors.start_dedupe(topic_stream(spark, tables_dir), f"{root}/kept", f"{root}/state", f"{root}/ckpt",
+                              within_minutes, trigger=available_now())
     q.awaitTermination()
-    return spark.read.schema(monitors.DEDUPE_OUT).parquet(f"{root}/kept")
+    return spark.read.schema(monitors.DEDUPE_OUT).parquet(f"{root}/kept").select("partition", "offset", "event_id")
 
 
 def baseline_stream_scores(spark: SparkSession, tables_dir: str, cutoff=utc(2026, 10, 15)) -> DataFrame:

@@ -116,3 +116,42 @@ def test_stream_tier_write_by_date_round_trip(spark, small):
 def test_publish_events_round_trip(spark, sf001):
     sent = topic_messages(spark, sf001).where(F.col("value").isNotNull()).select("value")
     assert_same_rows(topic.publish_events(spark, sf001).collect(), sent.collect(), "publish")
+
+
+def _split_into_files(df, folder, parts, order_col):
+    """Write ``df`` as ``parts`` Parquet files, cut along ``order_col`` so later files hold later rows."""
+    from pyspark.sql import Window
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
+    for i in range(1, parts + 1):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/part{i}")
+
+
+def test_dedupe_state_carries_across_batches(spark, sf001, tmp_path):
+    from logtide.schema import TOPIC_SCHEMA
+    folder = str(tmp_path / "topic")
+    _split_into_files(topic_messages(spark, sf001), folder, 4, "timestamp")
+    stream = (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(folder))
+    q = monitors.start_dedupe(stream, str(tmp_path / "kept"), str(tmp_path / "state"), str(tmp_path / "ckpt"),
+                              trigger={"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.schema(monitors.DEDUPE_OUT).parquet(str(tmp_path / "kept")).select("partition", "offset",
+                                                                                       "event_id")
+    msgs = topic_messages(spark, sf001).select("partition", "offset", F.col("timestamp").alias("_broker_ts"), "value")
+    batch = monitors.batch_dedupe(codec.decode_events(msgs, keep=["partition", "offset", "_broker_ts"]))
+    assert_same_rows(got.collect(), batch.collect(), "dedupe over 4 batches")
+
+
+def test_live_snapshot_over_out_of_order_batches(spark, sf001, tmp_path):
+    from logtide.schema import DEFAULT_EVENT_TYPE_SELECTION, DEFAULT_SEVERITY_SELECTION, ENRICHED_SCHEMA
+    from logtide.streaming.live import live_snapshot, read_snapshot
+    folder = str(tmp_path / "hot")
+    # Newest rows first, so later batches bring older events that must not displace newer ones.
+    _split_into_files(hot_events(spark, sf001), folder, 5, F.col("processing_time").desc())
+    stream = (spark.readStream.schema(ENRICHED_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(folder))
+    q = live_snapshot(stream, str(tmp_path / "snap"), str(tmp_path / "ckpt"), DEFAULT_SEVERITY_SELECTION, (),
+                      DEFAULT_EVENT_TYPE_SELECTION, trigger={"availableNow": True})
+    q.awaitTermination()
+    assert_same_rows(read_snapshot(spark, str(tmp_path / "snap")).collect(),
+                     dashboard.dashboard_view(spark, sf001).collect(), "live snapshot over 5 batches")
