@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from logtide.plans import archive, dashboard
-from tests.conftest import assert_same_rows
+from tests.helpers import assert_same_rows
 
 TABLES = ("hot_events", "archive_events", "topic_messages", "log_lines", "sink_offsets")
 

@@ -12,7 +12,7 @@ from logtide.plans import dashboard, tiers, topic
 from logtide.plans.tables import archive_events, hot_events, topic_messages
 from logtide.schema import ENRICHED_COLUMNS
 from logtide.streaming import monitors
-from tests.conftest import assert_same_rows
+from tests.helpers import assert_same_rows
 
 NO_CLOCK = [c for c in ENRICHED_COLUMNS if c != "processing_time"]
 
