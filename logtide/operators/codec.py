@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.functions.casts import parse_event_time
-from logtide.schema import WIRE_FIELDS, WIRE_SCHEMA
+from logtide.schema import WIRE_FIELDS
 
 # Payload decoded with details as raw JSON text, so that a details value of the
 # wrong type leaves the other six fields intact.
@@ -78,6 +78,10 @@ def quarantine_reasons(df: DataFrame, column: str = "value") -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def wire_schema() -> T.StructType:
-    """The seven-field wire schema."""
-    return WIRE_SCHEMA
+def split_payloads(df: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
+    """(good, bad): messages that can become a usable event, unchanged, and the
+    others with their ``reason``."""
+    checked = quarantine_reasons(df, column)
+    good = checked.where(F.col("reason").isNull()).drop("reason")
+    bad = checked.where(F.col("reason").isNotNull())
+    return good, bad

@@ -26,6 +26,12 @@ def route_alerts(df: DataFrame, keep_none: bool = False) -> DataFrame:
     return routed if keep_none else routed.where(F.col("route") != F.lit("none"))
 
 
+def write_routed_alerts(df: DataFrame, path: str) -> None:
+    """Append routed alerts to ``path``, one output folder per route (route=critical, route=anomaly)."""
+    routed = route_alerts(df)
+    routed.hint("rebalance", "route").write.mode("append").partitionBy("route").parquet(path)
+
+
 def metrics_long(df: DataFrame, keys: tuple[str, ...] = ("service_name",),
                  metrics: tuple[str, ...] = NUMERIC_METRICS) -> DataFrame:
     """Unpivot metric columns to (keys..., metric, value), dropping NULL and NaN values."""

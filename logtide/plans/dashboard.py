@@ -9,6 +9,7 @@ uncapped reports run the same operators over the whole hot tier.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from logtide.operators import aggregates as agg
 from logtide.operators import dedupe, incidents, profiling, scoring, selection
@@ -16,9 +17,12 @@ from logtide.operators.enrich import score_events as apply_default_rule
 from logtide.operators.enrich import stamp_processing_time as stamp
 from logtide.plans.tables import hot_events, utc
 from logtide.schema import (DASHBOARD_ROWS, DEFAULT_EVENT_TYPE_SELECTION, DEFAULT_SEVERITY_SELECTION,
-                            ENRICHED_COLUMNS)
+                            ENRICHED_COLUMNS, ENRICHED_SCHEMA)
+from logtide.sources.sizing import run_dir
 from logtide.sources.tiers import read_hot_tier as load_hot_tier
 
+_ROUTED_SCHEMA = T.StructType(list(ENRICHED_SCHEMA.fields) + [T.StructField("route", T.StringType())])
+
 
 def dashboard_rows(df: DataFrame, severities=DEFAULT_SEVERITY_SELECTION, services=(),
                    event_types=DEFAULT_EVENT_TYPE_SELECTION, n: int = DASHBOARD_ROWS) -> DataFrame:
@@ -142,9 +146,16 @@ def classify_events(spark: SparkSession, tables_dir: str, low: float = 0.5, high
     return scoring.classify_events(hot_events(spark, tables_dir), low, high)
 
 
-def route_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hot-tier events routed to the critical or anomaly alert output."""
-    return scoring.route_alerts(hot_events(spark, tables_dir))
+def route_alerts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Hot-tier events routed to the critical or anomaly alert output.
+
+    Each route's rows are written to their own folder under ``output`` and the
+    alerts are read back from there.
+    """
+    target = output or run_dir(spark, "alerts")
+    scoring.write_routed_alerts(hot_events(spark, tables_dir), target)
+    routed = spark.read.schema(_ROUTED_SCHEMA).parquet(target)
+    return routed.select(*ENRICHED_COLUMNS, "route")
 
 
 def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

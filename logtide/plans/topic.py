@@ -54,10 +54,9 @@ def metric_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Messages that cannot become a usable event, with the first reason, written
     with their raw bytes to a quarantine folder and read back from it."""
-    checked = codec.quarantine_reasons(topic_messages(spark, tables_dir))
-    bad = checked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
+    _, bad = codec.split_payloads(topic_messages(spark, tables_dir))
     target = quarantine_dir or run_dir(spark, "quarantine")
-    bad.write.mode("append").parquet(target)
+    bad.select("partition", "offset", "reason", "value").write.mode("append").parquet(target)
     return spark.read.parquet(target).select("partition", "offset", "reason", "value")
 
 

@@ -22,7 +22,11 @@ def run_dual_tier(events: DataFrame, hot_target: str, cold_path: str, checkpoint
     root = checkpoint_root.rstrip("/")
     hot = write_hot_tier(events, hot_target, checkpoint=f"{root}/hot_tier", fmt=hot_format,
                          options=hot_options, trigger=trigger)
-    cold = write_cold_tier(events, cold_path, checkpoint=f"{root}/cold_tier", trigger=trigger)
+    try:
+        cold = write_cold_tier(events, cold_path, checkpoint=f"{root}/cold_tier", trigger=trigger)
+    except Exception:
+        hot.stop()
+        raise
     if wait:
         await_all(events.sparkSession, [hot, cold])
     return hot, cold

@@ -155,3 +155,48 @@ def test_live_snapshot_over_out_of_order_batches(spark, sf001, tmp_path):
     q.awaitTermination()
     assert_same_rows(read_snapshot(spark, str(tmp_path / "snap")).collect(),
                      dashboard.dashboard_view(spark, sf001).collect(), "live snapshot over 5 batches")
+
+
+def test_cold_tier_rerun_with_saved_progress_adds_nothing(spark, small, tmp_path):
+    from logtide.plans.tiers import hot_stream
+    from logtide.sources import tiers as tier_io
+    archive, ckpt = str(tmp_path / "archive"), str(tmp_path / "ckpt")
+    for _ in range(2):
+        q = tier_io.write_cold_tier(hot_stream(spark, small), archive, checkpoint=ckpt,
+                                    trigger={"availableNow": True})
+        q.awaitTermination()
+    assert tier_io.read_cold_tier(spark, archive).count() == hot_events(spark, small).count()
+
+
+def test_failing_sink_stops_both_and_raises(spark, small, tmp_path):
+    from logtide.streaming.dual_tier import enrich_to_tiers
+    blocker = tmp_path / "not_a_folder"
+    blocker.write_text("a file where the archive folder should be")
+    with pytest.raises(Exception):
+        enrich_to_tiers(spark, small, str(tmp_path / "hot"), str(blocker / "archive"), str(tmp_path / "ckpt"),
+                        topic_format="parquet", starting_offsets="earliest", glob="topic_messages.parquet",
+                        trigger={"availableNow": True})
+    assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_route_alerts_written_per_route(spark, sf001):
+    out = dashboard.route_alerts(spark, sf001)
+    assert set(r.route for r in out.select("route").distinct().collect()) <= {"critical", "anomaly"}
+    assert out.count() == scoring.route_alerts(hot_events(spark, sf001)).count()
+
+
+def test_quarantine_and_good_messages_cover_the_topic(spark, sf001):
+    good, bad = codec.split_payloads(topic_messages(spark, sf001))
+    assert good.count() + bad.count() == topic_messages(spark, sf001).count()
+    assert topic.quarantine_bad_payloads(spark, sf001).count() == bad.count()
+
+
+def test_sink_failing_while_running_stops_the_other(spark, small, tmp_path):
+    from logtide.streaming.dual_tier import enrich_to_tiers
+    blocker = tmp_path / "not_a_folder"
+    blocker.write_text("a file where the hot tier folder should be")
+    with pytest.raises(Exception):
+        enrich_to_tiers(spark, small, str(blocker / "hot"), str(tmp_path / "cold"), str(tmp_path / "ckpt"),
+                        topic_format="parquet", starting_offsets="earliest", glob="topic_messages.parquet",
+                        trigger={"processingTime": "1 second"})
+    assert not any(q.isActive for q in spark.streams.active)
