@@ -58,7 +58,8 @@ def events_over_time(df: DataFrame, unit: str = "minute", fill: bool = True,
     from the first to the last event's bucket unless ``start``/``end`` bound it.
     The filled grid comes from ``spark.range`` over bucket indexes, so it is
     spread over tasks however long the span, and joined to the (already
-    aggregated) counts.
+    aggregated) counts.  The counts are checkpointed to the session's checkpoint
+    folder, so finding the bounds does not scan the events a second time.
     """
     timed = df.where(F.col("timestamp").isNotNull())
     if start is not None:
@@ -70,6 +71,8 @@ def events_over_time(df: DataFrame, unit: str = "minute", fill: bool = True,
     if not fill:
         return counts.select(bucket_start(F.col("_bucket"), unit).alias(label), count_col)
     spark = df.sparkSession
+    # One row per bucket: checkpointed so that the bounds and the join share one scan.
+    counts = counts.checkpoint()
     bounds = counts.agg(F.min("_bucket").alias("lo"), F.max("_bucket").alias("hi")).first()
     lo = bounds["lo"] if start is None else _index_of(spark, start, unit)
     hi = bounds["hi"] if end is None else _index_of(spark, end, unit, exclusive=True)

@@ -175,6 +175,11 @@ def alert_incidents(spark: SparkSession, tables_dir: str, gap_minutes: int = 5)
     return incidents.alert_incidents(hot_events(spark, tables_dir), gap_minutes)
 
 
+def incident_summary_by_service(spark: SparkSession, tables_dir: str, gap_minutes: int = 5) -> DataFrame:
+    """Per service: how many incidents, how many alerts, and how long incidents last."""
+    return incidents.incident_summary(incidents.alert_incidents(hot_events(spark, tables_dir), gap_minutes))
+
+
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate deciles of the stored anomaly score."""
     return agg.score_quantiles(hot_events(spark, tables_dir))
@@ -327,3 +332,8 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR timestamp - prev > INTERVAL 5 MINU
 SELECT service_name, min(timestamp) AS incident_start, max(timestamp) AS incident_end, count(*) AS alerts,
   count(*) FILTER (WHERE severity = 'CRITICAL') AS critical
 FROM s GROUP BY service_name, incident"""
+INCIDENT_SUMMARY_BY_SERVICE_SQL = f"""SELECT service_name, count(*) AS incidents, sum(alerts) AS alerts,
+  sum(critical) AS critical,
+  max(epoch_us(incident_end) - epoch_us(incident_start)) / 1e6 AS longest_incident_seconds,
+  avg(epoch_us(incident_end) - epoch_us(incident_start)) / 1e6 AS mean_incident_seconds
+FROM ({ALERT_INCIDENTS_SQL}) GROUP BY service_name"""

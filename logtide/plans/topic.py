@@ -175,8 +175,3 @@ def baseline_stream_scores(spark: SparkSession, tables_dir: str, cutoff=utc(2026
     q = monitors.start_append(scored, f"{root}/scores", f"{root}/ckpt", available_now())
     q.awaitTermination()
     return spark.read.parquet(f"{root}/scores")
-
-
-def enriched_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic as a batch table of enriched, rule-scored events."""
-    return enrich.enrich_payloads(topic_messages(spark, tables_dir)).select(*ENRICHED_COLUMNS)

@@ -43,6 +43,8 @@ CASES = {
     "null_field_profile": (dashboard.null_field_profile, dashboard.NULL_FIELD_PROFILE_SQL),
     "message_template_counts": (dashboard.message_template_counts, dashboard.MESSAGE_TEMPLATE_COUNTS_SQL),
     "alert_incidents": (dashboard.alert_incidents, dashboard.ALERT_INCIDENTS_SQL),
+    "incident_summary_by_service": (dashboard.incident_summary_by_service,
+                                    dashboard.INCIDENT_SUMMARY_BY_SERVICE_SQL),
     "events_per_minute_by_service": (archive.events_per_minute_by_service, archive.EVENTS_PER_MINUTE_BY_SERVICE_SQL),
     "severity_by_service": (archive.severity_by_service, archive.SEVERITY_BY_SERVICE_SQL),
     "hourly_error_rate_by_service": (archive.hourly_error_rate_by_service, archive.HOURLY_ERROR_RATE_BY_SERVICE_SQL),
