@@ -80,7 +80,7 @@ def assign_event_ids(parsed: DataFrame, path_col: str = "file_path", line_col: s
     ``order_col``.  Numbering costs one shuffle by (file, line); identical lines of
     one file land in one task, where the window sorts and spills as needed.
     """
-    w = Window.partitionBy(path_col, line_col).orderBy(order_col)
+    w = Window.partitionBy(path_col, line_col).orderBy(F.col(order_col).asc_nulls_last())
     occurrence = F.row_number().over(w)
     token = F.sha2(F.concat_ws("\u0000", F.col(path_col), F.col(line_col), occurrence.cast("string")), 256)
     prefix = F.when(F.col("matched"), F.lit(PARSED_ID_PREFIX)).otherwise(F.lit(UNPARSED_ID_PREFIX))

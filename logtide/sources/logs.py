@@ -28,7 +28,8 @@ def _strip_scheme(path: str) -> str:
 
 
 def read_log_lines(spark: SparkSession, folder: str, streaming: bool = False,
-                   glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                   glob: str | None = None, max_files_per_trigger: int | None = None,
+                   splittable: bool = False) -> DataFrame:
     """One row per line of every file under ``folder``: file_path, line_no, line.
 
     Files are read as bytes (``binaryFile``) and split in Spark, so a leading
@@ -38,8 +39,14 @@ def read_log_lines(spark: SparkSession, folder: str, streaming: bool = False,
     ``streaming`` new files are picked up as they land, each file once.
 
     Each file is one record before the split, so a single file must fit in a
-    task's memory (Spark's binaryFile limit is 2 GB); rotate logs below that.
+    task's memory (Spark's binaryFile limit is 2 GB).  For folders with larger
+    files, ``splittable`` reads through Spark's line-splitting text source
+    instead: any file size, split over many tasks, but a leading byte-order mark
+    is dropped and ``line_no`` is NULL (event ids then number identical lines of
+    a file in no particular order, which keeps them distinct and stable).
     """
+    if splittable:
+        return _read_lines_splittable(spark, folder, streaming, glob, max_files_per_trigger)
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("binaryFile").option("recursiveFileLookup", "true")
     if streaming:
@@ -58,6 +65,22 @@ def read_log_lines(spark: SparkSession, folder: str, streaming: bool = False,
     return exploded.select("file_path", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def _read_lines_splittable(spark: SparkSession, folder: str, streaming: bool, glob: str | None,
+                           max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.format("text").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(folder)
+    root_len = len(_strip_scheme(folder))
+    path = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "")
+    return lines.select(F.substring(path, root_len + 1, 1 << 30).alias("file_path"),
+                        F.lit(None).cast("long").alias("line_no"),
+                        decode_utf8_lenient(F.col("value").cast("binary")).alias("line"))
+
+
 def decode_log_table(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Collected log lines (file_path, line_no, value bytes) with the decoded ``line``."""
     return df.withColumn("line", decode_utf8_lenient(F.col(value_col)))

@@ -237,3 +237,23 @@ def test_alert_incidents_split_on_quiet_gaps(spark):
 
 def test_tables_folder_is_configured():
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_splittable_read_gives_the_same_lines_without_numbers(spark, tmp_path):
+    folder = tmp_path / "logs" / "hostB"
+    folder.mkdir(parents=True)
+    # Made-up file with repeated lines and mixed line endings.
+    (folder / "y.log").write_bytes(b"same\r\nsame\nother\rb\xffc\n")
+    whole = read_log_lines(spark, str(tmp_path / "logs"))
+    split = read_log_lines(spark, str(tmp_path / "logs"), splittable=True)
+    assert sorted((r.file_path, r.line) for r in split.collect()) == sorted(
+        (r.file_path, r.line) for r in whole.collect())
+    ids = parse.assign_event_ids(parse.parse_log_lines(split)).select("event_id").collect()
+    assert len({r.event_id for r in ids}) == 4
+
+
+def test_read_hot_tier_query_matching_nothing_keeps_schema(spark, data_root):
+    from logtide.plans import dashboard
+    tables = os.path.join(data_root, "sf0.001")
+    empty = dashboard.read_hot_tier(spark, tables, query="severity = 'NO SUCH SEVERITY'")
+    assert empty.count() == 0 and empty.schema == ENRICHED_SCHEMA
