@@ -18,14 +18,13 @@ INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
 def parse_event_time(text: Column) -> Column:
     """Wire event-time text to a UTC instant; NULL for anything else.
 
-    Zoneless text is read as UTC whatever the session time zone is: it is given an
-    explicit 'Z' before the cast.  Impossible dates and times give NULL.
+    The pattern fixes the accepted forms; Spark's cast then does the calendar
+    check, so impossible dates and times give NULL.  Zoneless text is read as
+    UTC whatever the session time zone is: it is given an explicit 'Z' first.
     """
-    zone = F.regexp_extract(text, EVENT_TIME_PATTERN, 4)
-    iso = F.concat(F.regexp_extract(text, EVENT_TIME_PATTERN, 1), F.lit("T"),
-                   F.regexp_extract(text, EVENT_TIME_PATTERN, 2),
-                   F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(text.rlike(EVENT_TIME_PATTERN), iso.try_cast("timestamp"))
+    zoned = text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$")
+    explicit = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), explicit.try_cast("timestamp"))
 
 
 def parse_log_time(text: Column) -> Column:

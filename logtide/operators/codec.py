@@ -40,14 +40,17 @@ def decode_events(df: DataFrame, column: str = "value", keep: list[str] | None =
     NULL when missing or not an object, the other fields still decoding.
     """
     keep = list(df.columns) if keep is None else keep
-    text = payload_text(F.col(column))
-    parsed = F.from_json(text, _TEXT_SCHEMA)
-    details_text = parsed.getField("details")
+    # The payload is parsed once into a struct column; the fields are read from
+    # that column in a second projection (the optimizer keeps the two apart,
+    # rather than inlining the parse into every field).
+    parsed = df.select(*[F.col(c) for c in keep],
+                       F.from_json(payload_text(F.col(column)), _TEXT_SCHEMA).alias("_wire"))
+    details_text = F.col("_wire.details")
     is_object = F.coalesce(F.startswith(F.ltrim(details_text), F.lit("{")), F.lit(False))
     details = F.when(is_object, F.from_json(details_text, _DETAILS_SCHEMA))
-    return df.select(
+    return parsed.select(
         *[F.col(c) for c in keep],
-        *[parsed.getField(f).alias(f) for f in WIRE_FIELDS if f != "details"],
+        *[F.col(f"_wire.{f}").alias(f) for f in WIRE_FIELDS if f != "details"],
         details.alias("details"),
     )
 

@@ -41,7 +41,11 @@ METRIC_KEYS = ("cpu_usage", "memory_usage_mb", "disk_io_rate", "network_latency_
 
 def metric_value(details: Column, name: str) -> Column:
     """One metric read from a details map: typed, NULL when missing or malformed."""
-    raw = F.try_element_at(details, F.lit(name))
+    return parse_metric(F.try_element_at(details, F.lit(name)), name)
+
+
+def parse_metric(raw: Column, name: str) -> Column:
+    """A metric's text typed as that metric: double, 32-bit integer or text."""
     if name in DOUBLE_METRICS:
         return parse_double(raw)
     if name in INT_METRICS:
@@ -61,7 +65,10 @@ def extract_metrics(df: DataFrame, details_col: str = "details", keep_details: b
     ``[+-]digits[.digits]`` within the 32-bit range; user_id is kept as text,
     leading zeros and spaces included.  No value raises.
     """
-    out = df.select("*", *metric_columns(F.col(details_col)))
+    # Map lookups first, in their own projection; parsing reads those columns.
+    raw = df.select("*", *[F.try_element_at(F.col(details_col), F.lit(k)).alias(f"_raw_{k}") for k in METRIC_KEYS])
+    parsed = [parse_metric(F.col(f"_raw_{k}"), k).alias(k) for k in METRIC_KEYS]
+    out = raw.select(*df.columns, *parsed)
     return out if keep_details else out.drop(details_col)
 
 
