@@ -64,21 +64,25 @@ def quarantine_reasons(df: DataFrame, column: str = "value") -> DataFrame:
     neither null nor an object).
     """
     value = F.col(column)
-    text = payload_text(value)
-    v = F.try_parse_json(text)
-    kind = F.schema_of_variant(v)
-    id_kind = F.schema_of_variant(F.try_variant_get(v, "$.event_id", "variant"))
-    ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    ts_kind = F.schema_of_variant(F.try_variant_get(v, "$.timestamp", "variant"))
-    details_kind = F.schema_of_variant(F.try_variant_get(v, "$.details", "variant"))
+    # Parse once into a variant column, then read the kinds of its parts from it.
+    parsed = df.select("*", payload_text(value).alias("_text")).withColumn("_v", F.try_parse_json("_text"))
+    v = F.col("_v")
+    kinds = parsed.select(
+        "*", F.schema_of_variant(v).alias("_kind"),
+        F.schema_of_variant(F.try_variant_get(v, "$.event_id", "variant")).alias("_id_kind"),
+        F.try_variant_get(v, "$.timestamp", "string").alias("_ts_text"),
+        F.schema_of_variant(F.try_variant_get(v, "$.timestamp", "variant")).alias("_ts_kind"),
+        F.schema_of_variant(F.try_variant_get(v, "$.details", "variant")).alias("_details_kind"))
+    details_kind = F.col("_details_kind")
     reason = (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-              .when(text.isNull() | v.isNull() | ~F.startswith(kind, F.lit("OBJECT")), F.lit("not_json"))
-              .when(F.coalesce(id_kind, F.lit("")) != F.lit("STRING"), F.lit("no_event_id"))
-              .when((F.coalesce(ts_kind, F.lit("")) != F.lit("STRING")) | parse_event_time(ts_text).isNull(),
-                    F.lit("bad_timestamp"))
+              .when(F.col("_text").isNull() | v.isNull() | ~F.startswith(F.col("_kind"), F.lit("OBJECT")),
+                    F.lit("not_json"))
+              .when(F.coalesce(F.col("_id_kind"), F.lit("")) != F.lit("STRING"), F.lit("no_event_id"))
+              .when((F.coalesce(F.col("_ts_kind"), F.lit("")) != F.lit("STRING"))
+                    | parse_event_time(F.col("_ts_text")).isNull(), F.lit("bad_timestamp"))
               .when(details_kind.isNotNull() & (details_kind != F.lit("VOID"))
                     & ~F.startswith(details_kind, F.lit("OBJECT")), F.lit("bad_details")))
-    return df.withColumn("reason", reason)
+    return kinds.select(*df.columns, reason.alias("reason"))
 
 
 def split_payloads(df: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
