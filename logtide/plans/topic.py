@@ -175,3 +175,16 @@ def baseline_stream_scores(spark: SparkSession, tables_dir: str, cutoff=utc(2026
     q = monitors.start_append(scored, f"{root}/scores", f"{root}/ckpt", available_now())
     q.awaitTermination()
     return spark.read.parquet(f"{root}/scores")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+TOPIC_PARTITION_PROGRESS_SQL = """WITH m AS (
+  SELECT "partition", count(*) AS messages, max("offset") AS last_offset, min("timestamp") AS first_append,
+    max("timestamp") AS last_append FROM topic_messages GROUP BY 1),
+s AS (SELECT "partition", max(next_offset) FILTER (WHERE sink = 'hot_tier') AS hot,
+    max(next_offset) FILTER (WHERE sink = 'cold_tier') AS cold FROM sink_offsets GROUP BY 1)
+SELECT m."partition" AS "partition", messages, last_offset, first_append, last_append,
+  messages - coalesce(hot, 0) AS hot_lag, messages - coalesce(cold, 0) AS cold_lag
+FROM m LEFT JOIN s USING ("partition")"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from logtide.plans import archive, dashboard
+from logtide.plans import archive, dashboard, topic
 from tests.helpers import assert_same_rows
 
 TABLES = ("hot_events", "archive_events", "topic_messages", "log_lines", "sink_offsets")
@@ -59,6 +59,7 @@ CASES = {
     "replay_duplicate_report": (archive.replay_duplicate_report, archive.REPLAY_DUPLICATE_REPORT_SQL),
     "tier_reconciliation": (archive.tier_reconciliation, archive.TIER_RECONCILIATION_SQL),
     "baseline_score_events": (archive.baseline_score_events, archive.BASELINE_SCORE_EVENTS_SQL),
+    "topic_partition_progress": (topic.topic_partition_progress, topic.TOPIC_PARTITION_PROGRESS_SQL),
 }
 
 
