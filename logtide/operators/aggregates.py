@@ -71,8 +71,10 @@ def events_over_time(df: DataFrame, unit: str = "minute", fill: bool = True,
     if not fill:
         return counts.select(bucket_start(F.col("_bucket"), unit).alias(label), count_col)
     spark = df.sparkSession
-    # One row per bucket: checkpointed so that the bounds and the join share one scan.
-    counts = counts.checkpoint()
+    # One row per bucket: checkpointed so that the bounds and the join share one
+    # scan; without a checkpoint folder the counts are simply computed twice.
+    if spark.sparkContext.getCheckpointDir():
+        counts = counts.checkpoint()
     bounds = counts.agg(F.min("_bucket").alias("lo"), F.max("_bucket").alias("hi")).first()
     lo = bounds["lo"] if start is None else _index_of(spark, start, unit)
     hi = bounds["hi"] if end is None else _index_of(spark, end, unit, exclusive=True)
