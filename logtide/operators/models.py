@@ -96,6 +96,14 @@ def train_event_classifier(df: DataFrame, seed: int = 7, test_share: float = 0.2
     return model, classification_report(predicted, "ai_category", "predicted")
 
 
+def label_with_classifier(df: DataFrame, model) -> DataFrame:
+    """Replace ai_category with the label a trained classifier predicts; other columns unchanged."""
+    labels = model.stages[4].labels
+    predicted = model.transform(_classifier_inputs(df))
+    label = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("_pred").cast("int") + 1)
+    return predicted.withColumn("ai_category", label).select(*df.columns)
+
+
 def classification_report(df: DataFrame, truth: str, predicted: str) -> DataFrame:
     """Per label: held-out rows, precision, recall and F1, and overall accuracy."""
     pairs = df.groupBy(truth, predicted).agg(F.count(F.lit(1)).alias("_n"))

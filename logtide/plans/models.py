@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators import models
 from logtide.plans.tables import archive_events, utc
+from logtide.sources.sizing import run_dir
 
 # Stored labels before this processing time came from a random placeholder.
 MODEL_LABELS_SINCE = utc(2026, 10, 10)
@@ -17,9 +18,12 @@ def metric_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) ->
     return models.metric_profile_clusters(archive_events(spark, tables_dir), k=k)
 
 
-def train_event_classifier(spark: SparkSession, tables_dir: str, since=MODEL_LABELS_SINCE) -> DataFrame:
-    """Train the event classifier on archive rows labelled by the model in service;
-    returns the held-out evaluation report."""
+def train_event_classifier(spark: SparkSession, tables_dir: str, since=MODEL_LABELS_SINCE,
+                           model_path: str | None = None) -> DataFrame:
+    """Train the event classifier on archive rows labelled by the model in service,
+    save the fitted pipeline (under the shared folder unless ``model_path`` is given)
+    and return the held-out evaluation report."""
     rows = archive_events(spark, tables_dir).where(F.col("processing_time") >= F.lit(since))
-    _, report = models.train_event_classifier(rows)
+    model, report = models.train_event_classifier(rows)
+    model.write().overwrite().save(model_path or f"{run_dir(spark, 'event-classifier')}/model")
     return report

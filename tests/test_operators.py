@@ -257,3 +257,16 @@ def test_read_hot_tier_query_matching_nothing_keeps_schema(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     empty = dashboard.read_hot_tier(spark, tables, query="severity = 'NO SUCH SEVERITY'")
     assert empty.count() == 0 and empty.schema == ENRICHED_SCHEMA
+
+
+def test_trained_classifier_labels_events(spark, data_root):
+    from logtide.operators import models
+    from logtide.plans.tables import archive_events
+    rows = archive_events(spark, os.path.join(data_root, "sf0.001"))
+    model, report = models.train_event_classifier(rows)
+    labelled = models.label_with_classifier(rows, model)
+    assert labelled.count() == rows.count() and labelled.columns == rows.columns
+    assert {r.ai_category for r in labelled.select("ai_category").distinct().collect()} <= {
+        "NORMAL", "ANOMALY", "CRITICAL_ANOMALY"}
+    scores = report.collect()
+    assert all(0.0 <= r.accuracy <= 1.0 for r in scores) and sum(r.test_rows for r in scores) > 0
