@@ -130,7 +130,7 @@ def stream_events_per_minute(spark: SparkSession, tables_dir: str, lateness_minu
     """Running per-minute, per-type counts of on-time events; the final result."""
     root = run_dir(spark, "events-per-minute")
     counts = monitors.events_per_minute(topic_stream(spark, tables_dir), lateness_minutes)
-    q = monitors.start_update_log(counts, f"{root}/log", f"{root}/ckpt", available_now())
+    q = monitors.start_update_log(counts, f"{root}/log", f"{root}/ckpt", ["minute", "event_type"], available_now())
     q.awaitTermination()
     return monitors.read_update_log(spark, f"{root}/log", ["minute", "event_type"],
                                     ["minute", "event_type", "events"])
@@ -140,7 +140,7 @@ def stream_health_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running health counters per service over the topic stream; the final result."""
     root = run_dir(spark, "health-counters")
     counts = monitors.health_by_service(topic_stream(spark, tables_dir))
-    q = monitors.start_update_log(counts, f"{root}/log", f"{root}/ckpt", available_now())
+    q = monitors.start_update_log(counts, f"{root}/log", f"{root}/ckpt", ["service_name"], available_now())
     q.awaitTermination()
     cols = ["service_name", "total_events", "critical_events", "error_events", "anomaly_events"]
     return monitors.read_update_log(spark, f"{root}/log", ["service_name"], cols)

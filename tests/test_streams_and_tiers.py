@@ -200,3 +200,20 @@ def test_sink_failing_while_running_stops_the_other(spark, small, tmp_path):
                         topic_format="parquet", starting_offsets="earliest", glob="topic_messages.parquet",
                         trigger={"processingTime": "1 second"})
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_update_log_consolidation_keeps_results(spark, sf001, tmp_path):
+    from logtide.schema import TOPIC_SCHEMA
+    folder = str(tmp_path / "topic")
+    _split_into_files(topic_messages(spark, sf001), folder, 5, "timestamp")
+    stream = (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(folder))
+    q = monitors.start_update_log(monitors.health_by_service(stream), str(tmp_path / "log"), str(tmp_path / "ckpt"),
+                                  ["service_name"], trigger={"availableNow": True}, consolidate_every=2)
+    q.awaitTermination()
+    cols = ["service_name", "total_events", "critical_events", "error_events", "anomaly_events"]
+    got = monitors.read_update_log(spark, str(tmp_path / "log"), ["service_name"], cols)
+    batch = enrich.enrich_payloads(topic_messages(spark, sf001)).groupBy("service_name").agg(*aggregates.health_counts())
+    assert_same_rows(got.collect(), batch.collect(), "consolidated health counters")
+    remaining = sorted(p.name for p in (tmp_path / "log").iterdir() if p.name.startswith("_batch="))
+    assert remaining == ["_batch=5"] or len(remaining) <= 2
