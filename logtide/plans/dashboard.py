@@ -134,6 +134,25 @@ def event_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.event_timeline(dashboard_view(spark, tables_dir))
 
 
+def dashboard_panels(spark: SparkSession, tables_dir: str, severities=DEFAULT_SEVERITY_SELECTION, services=(),
+                     event_types=DEFAULT_EVENT_TYPE_SELECTION, n: int = DASHBOARD_ROWS) -> dict[str, DataFrame]:
+    """Every panel of one dashboard refresh, from one materialised result set.
+
+    The top-``n`` view is computed once and checkpointed (at most ``n`` rows),
+    then the counters, both distributions, the per-minute chart and the event
+    table are computed from it.
+    """
+    view = dashboard_rows(hot_events(spark, tables_dir), severities, services, event_types, n)
+    view = view.checkpoint() if spark.sparkContext.getCheckpointDir() else view.cache()
+    return {
+        "kpis": agg.health_metrics(view),
+        "event_types": agg.distribution(view, "event_type"),
+        "severities": agg.distribution(view, "severity"),
+        "minutes": agg.events_over_time(view),
+        "timeline": selection.event_timeline(view),
+    }
+
+
 # ------------------------------------------------------------ scoring and alerts
 
 def score_events(spark: SparkSession, tables_dir: str) -> DataFrame:

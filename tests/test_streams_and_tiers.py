@@ -217,3 +217,11 @@ def test_update_log_consolidation_keeps_results(spark, sf001, tmp_path):
     assert_same_rows(got.collect(), batch.collect(), "consolidated health counters")
     remaining = sorted(p.name for p in (tmp_path / "log").iterdir() if p.name.startswith("_batch="))
     assert remaining == ["_batch=5"] or len(remaining) <= 2
+
+
+def test_dashboard_panels_match_the_single_panel_jobs(spark, sf001):
+    panels = dashboard.dashboard_panels(spark, sf001)
+    assert_same_rows(panels["kpis"].collect(), dashboard.dashboard_kpis(spark, sf001).collect(), "kpis")
+    assert_same_rows(panels["minutes"].collect(), dashboard.dashboard_minutes(spark, sf001).collect(), "minutes")
+    assert_same_rows(panels["timeline"].select("position").collect(),
+                     dashboard.event_timeline(spark, sf001).select("position").collect(), "timeline")
