@@ -71,20 +71,35 @@ def unparsed_lines(parsed: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def assign_event_ids(parsed: DataFrame, path_col: str = "file_path", line_col: str = "line",
-                     order_col: str = "line_no") -> DataFrame:
+                     order_col: str = "line_no", salt_buckets: int = 32) -> DataFrame:
     """Add a stable, unique ``event_id`` per line.
 
     The token hashes the file path (relative to the input root), the decoded line
     and the occurrence number of that line among identical lines of the same file,
-    so reruns and row order do not change it.  Occurrences are numbered by
-    ``order_col``.  Numbering costs one shuffle by (file, line); identical lines of
-    one file land in one task, where the window sorts and spills as needed.
+    so reruns and row order do not change the set of ids.
+
+    Occurrences are numbered without sending all copies of one line to one task:
+    each copy gets one of ``salt_buckets`` salts from a hash of its position,
+    copies are numbered within (file, line, salt), and each salt's offset is the
+    count of copies in the lower salts of the same line, from a small per-salt
+    count table.  A file whose blank lines are a third of all rows is therefore
+    spread over ``salt_buckets`` tasks.  Without positions (``order_col`` NULL),
+    copies are numbered in no particular order, which the ids allow.
     """
-    w = Window.partitionBy(path_col, line_col).orderBy(F.col(order_col).asc_nulls_last())
-    occurrence = F.row_number().over(w)
-    token = F.sha2(F.concat_ws("\u0000", F.col(path_col), F.col(line_col), occurrence.cast("string")), 256)
+    keys = [path_col, line_col]
+    order = F.coalesce(F.col(order_col), F.monotonically_increasing_id())
+    salted = (parsed.withColumn("_ord", order)
+              .withColumn("_salt", F.pmod(F.xxhash64("_ord"), F.lit(salt_buckets)).cast("int")))
+    local = salted.withColumn("_j", F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy("_ord")))
+    sizes = salted.groupBy(*keys, "_salt").agg(F.count(F.lit(1)).alias("_n"))
+    below = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_salt", F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_base"))
+    numbered = local.join(offsets, [*keys, "_salt"])
+    occurrence = (F.col("_base") + F.col("_j")).cast("string")
+    token = F.sha2(F.concat_ws("\u0000", F.col(path_col), F.col(line_col), occurrence), 256)
     prefix = F.when(F.col("matched"), F.lit(PARSED_ID_PREFIX)).otherwise(F.lit(UNPARSED_ID_PREFIX))
-    return parsed.withColumn("event_id", F.concat(prefix, F.substring(token, 1, 32)))
+    return (numbered.withColumn("event_id", F.concat(prefix, F.substring(token, 1, 32)))
+            .select(*parsed.columns, "event_id"))
 
 
 def to_wire_events(parsed: DataFrame) -> DataFrame:

@@ -270,3 +270,17 @@ def test_trained_classifier_labels_events(spark, data_root):
         "NORMAL", "ANOMALY", "CRITICAL_ANOMALY"}
     scores = report.collect()
     assert all(0.0 <= r.accuracy <= 1.0 for r in scores) and sum(r.test_rows for r in scores) > 0
+
+
+def test_event_ids_number_repeated_lines_one_to_k(spark):
+    import hashlib
+    # Made-up file: one line repeated 300 times among a few others.
+    rows = [("/h/big.log", i + 1, "" if i % 10 else f"line {i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    ids = parse.assign_event_ids(parse.parse_log_lines(df), salt_buckets=8)
+    blank = {r.event_id for r in ids.where(F.col("line") == "").collect()}
+    want = {"unparsed_winlog_" + hashlib.sha256(f"/h/big.log\x00\x00{k}".encode()).hexdigest()[:32]
+            for k in range(1, 2701)}
+    assert blank == want
+    again = parse.assign_event_ids(parse.parse_log_lines(df.repartition(7)), salt_buckets=8)
+    assert {r.event_id for r in again.collect()} == {r.event_id for r in ids.collect()}
