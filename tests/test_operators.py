@@ -284,3 +284,12 @@ def test_event_ids_number_repeated_lines_one_to_k(spark):
     assert blank == want
     again = parse.assign_event_ids(parse.parse_log_lines(df.repartition(7)), salt_buckets=8)
     assert {r.event_id for r in again.collect()} == {r.event_id for r in ids.collect()}
+
+
+def test_minute_grid_with_explicit_bounds(spark):
+    t = dt.datetime(2026, 10, 20, 10, 0, tzinfo=UTC)
+    df = _events(spark, [_row(t, "a"), _row(t + dt.timedelta(minutes=2, seconds=30), "b"),
+                         _row(t + dt.timedelta(minutes=9), "outside")])
+    out = agg.events_over_time(df, start=t - dt.timedelta(minutes=2), end=t + dt.timedelta(minutes=4))
+    got = [(r.minute.strftime("%H:%M"), r.event_count) for r in out.orderBy("minute").collect()]
+    assert got == [("09:58", 0), ("09:59", 0), ("10:00", 1), ("10:01", 0), ("10:02", 1), ("10:03", 0)]
