@@ -121,6 +121,23 @@ def hourly_error_rate(df: DataFrame) -> DataFrame:
     return agg.withColumn("error_rate", F.col("errors") / F.col("events"))
 
 
+def error_rate_spikes(hourly: DataFrame, sigmas: float = 3.0, min_hours: int = 24) -> DataFrame:
+    """Hours whose error rate is more than ``sigmas`` standard deviations above the
+    service's mean hourly rate, for services with at least ``min_hours`` hours.
+
+    Works on the output of ``hourly_error_rate``: one row per (service, hour), so
+    the per-service statistics are a window over that aggregate, not over events.
+    """
+    w = Window.partitionBy("service_name")
+    stats = (hourly.withColumn("mean_rate", F.avg("error_rate").over(w))
+             .withColumn("stddev_rate", F.stddev_pop("error_rate").over(w))
+             .withColumn("_hours", F.count(F.lit(1)).over(w)))
+    spikes = stats.where((F.col("_hours") >= min_hours) & (F.col("stddev_rate") > 0)
+                         & (F.col("error_rate") > F.col("mean_rate") + F.lit(sigmas) * F.col("stddev_rate")))
+    return spikes.select("service_name", "hour", "events", "errors", "error_rate", "mean_rate", "stddev_rate",
+                         ((F.col("error_rate") - F.col("mean_rate")) / F.col("stddev_rate")).alias("z"))
+
+
 def top_services_by_alerts(df: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` services with the most CRITICAL or ERROR rows, ranked, ties by name."""
     alerts = df.where(F.col("service_name").isNotNull() & F.col("severity").isin(*ALERT_SEVERITIES))

@@ -30,6 +30,11 @@ def hourly_error_rate_by_service(spark: SparkSession, tables_dir: str) -> DataFr
     return agg.hourly_error_rate(archive_events(spark, tables_dir))
 
 
+def error_rate_spikes(spark: SparkSession, tables_dir: str, sigmas: float = 3.0, min_hours: int = 24) -> DataFrame:
+    """Service hours whose error rate stands out from the service's usual hourly rate."""
+    return agg.error_rate_spikes(agg.hourly_error_rate(archive_events(spark, tables_dir)), sigmas, min_hours)
+
+
 def top_services_by_alerts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The services with the most critical and error events."""
     return agg.top_services_by_alerts(archive_events(spark, tables_dir), n)
@@ -186,3 +191,8 @@ SELECT timestamp, event_id, event_type, service_name, severity, message, process
   disk_io_rate, network_latency_ms, user_id, score AS ai_score,
   CASE WHEN score >= 0.7 THEN 'CRITICAL_ANOMALY' WHEN score >= 0.5 THEN 'ANOMALY' ELSE 'NORMAL' END AS ai_category
 FROM s"""
+ERROR_RATE_SPIKES_SQL = f"""SELECT service_name, hour, events, errors, error_rate, mean_rate, stddev_rate,
+  (error_rate - mean_rate) / stddev_rate AS z FROM (
+  SELECT *, avg(error_rate) OVER w AS mean_rate, stddev_pop(error_rate) OVER w AS stddev_rate, count(*) OVER w AS n
+  FROM ({HOURLY_ERROR_RATE_BY_SERVICE_SQL}) WINDOW w AS (PARTITION BY service_name))
+WHERE n >= 24 AND stddev_rate > 0 AND error_rate > mean_rate + 3 * stddev_rate"""

@@ -49,6 +49,7 @@ CASES = {
     "severity_by_service": (archive.severity_by_service, archive.SEVERITY_BY_SERVICE_SQL),
     "hourly_error_rate_by_service": (archive.hourly_error_rate_by_service, archive.HOURLY_ERROR_RATE_BY_SERVICE_SQL),
     "top_services_by_alerts": (archive.top_services_by_alerts, archive.TOP_SERVICES_BY_ALERTS_SQL),
+    "error_rate_spikes": (archive.error_rate_spikes, archive.ERROR_RATE_SPIKES_SQL),
     "busiest_minutes": (archive.busiest_minutes, archive.BUSIEST_MINUTES_SQL),
     "cold_history_health": (archive.cold_history_health, archive.COLD_HISTORY_HEALTH_SQL),
     "read_cold_tier": (archive.read_cold_tier, archive.READ_COLD_TIER_SQL),
