@@ -293,3 +293,11 @@ def test_minute_grid_with_explicit_bounds(spark):
     out = agg.events_over_time(df, start=t - dt.timedelta(minutes=2), end=t + dt.timedelta(minutes=4))
     got = [(r.minute.strftime("%H:%M"), r.event_count) for r in out.orderBy("minute").collect()]
     assert got == [("09:58", 0), ("09:59", 0), ("10:00", 1), ("10:01", 0), ("10:02", 1), ("10:03", 0)]
+
+
+def test_hot_tier_connector_options():
+    from logtide.sources.tiers import es_options
+    opts = es_options("search-1", "monitoring_data")
+    assert (opts["es.nodes"], opts["es.port"], opts["es.resource"], opts["es.mapping.id"]) == (
+        "search-1", "9200", "monitoring_data", "event_id")
+    assert es_options("search-1:9201", "idx")["es.port"] == "9201"
