@@ -193,15 +193,22 @@ def read_cold_tier(spark: SparkSession, path: str, start: dt.datetime | None = N
     """The archive in enriched column order, optionally a half-open time range.
 
     The schema is given, so partition values are read as strings ('007' stays
-    '007') and a range on timestamp prunes row groups by their statistics.  Rows
-    with NULL timestamp are kept only when no bound is given.
+    '007') and a range on timestamp prunes row groups by their statistics; on
+    the date layout (``extra_fields`` with event_date) it prunes date folders
+    too.  Rows with NULL timestamp are kept only when no bound is given.
     """
     schema = _extended(*extra_fields)
     df = spark.read.schema(schema).parquet(path)
+    dated = "event_date" in schema.fieldNames()
     if start is not None:
         df = df.where(F.col("timestamp") >= F.lit(start))
+        if dated:
+            # On the date layout the range also prunes whole date folders.
+            df = df.where(F.col("event_date") >= utc_date(F.lit(start).cast("timestamp")))
     if end is not None:
         df = df.where(F.col("timestamp") < F.lit(end))
+        if dated:
+            df = df.where(F.col("event_date") <= utc_date(F.lit(end).cast("timestamp")))
     return df.select(*[f.name for f in schema.fields])
 
 

@@ -225,3 +225,18 @@ def test_dashboard_panels_match_the_single_panel_jobs(spark, sf001):
     assert_same_rows(panels["minutes"].collect(), dashboard.dashboard_minutes(spark, sf001).collect(), "minutes")
     assert_same_rows(panels["timeline"].select("position").collect(),
                      dashboard.event_timeline(spark, sf001).select("position").collect(), "timeline")
+
+
+def test_date_layout_range_read_prunes_partitions(spark, small, tmp_path):
+    import datetime as dt
+    from logtide.sources import tiers as tier_io
+    path = str(tmp_path / "by_date")
+    tier_io.archive_by_date(archive_events(spark, small), path)
+    utc = dt.timezone.utc
+    start, end = dt.datetime(2026, 10, 10, tzinfo=utc), dt.datetime(2026, 10, 17, tzinfo=utc)
+    ranged = tier_io.read_cold_tier(spark, path, start, end, extra_fields=(("event_date", "date"),))
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "event_date" in plan.split("PartitionFilters: ")[1].split("]")[0]
+    expected = archive_events(spark, small).where(
+        (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+    assert_same_rows(ranged.drop("event_date").collect(), expected.collect(), "date range")
