@@ -20,3 +20,21 @@ def text_slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BY
     cuts = np.flatnonzero(np.diff(group)) + 1
     for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
         yield batch.slice(int(start), int(end - start))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables of sorted rows cut only where `key` changes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        if not len(keys):
+            continue
+        cut = int(np.searchsorted(keys, keys[-1]))  # rows are sorted by key
+        if cut or (held and held[-1].column(key)[-1].as_py() != keys[0]):
+            if cut:
+                held.append(batch.slice(0, cut))
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import bpe_codec, fingerprints, token_counts, toxicity
+from logtide.llm import bpe_codec, fingerprints, jaccard_join, neighbours, run_length_dedup, substring_dedup, token_counts, toxicity
 
 #: Texts scored at least this high are called toxic.
 TOXIC_FROM = 0.3
@@ -52,3 +52,25 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints every document and compares it with an edited copy and with the next document."""
     return fingerprints.compare_with_edits(table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, out of all embeddings."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups all documents whose texts are linked by a five-word-shingle similarity of 0.8 or more."""
+    return jaccard_join.similarity_classes(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes every word of a passage of 35 words that occurs more than once in the corpus."""
+    cut = substring_dedup.remove_repeated_passages(table(spark, tables_dir, "documents"))
+    return cut.drop("kept_text")
+
+
+def earlier_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes every byte of a 100-byte string that already occurred earlier in the corpus."""
+    return run_length_dedup.remove_earlier_strings(table(spark, tables_dir, "documents")).drop("kept")
