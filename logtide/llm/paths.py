@@ -27,6 +27,7 @@ class Paths(NamedTuple):
     keys: np.ndarray     #: hash of all tokens that its windows cover
     starts: np.ndarray   #: first token, counted through the batch
     windows: np.ndarray  #: number of windows
+    seeds: np.ndarray    #: first token of each anchor
 
 
 def running_hash(tokens: np.ndarray) -> np.ndarray:
@@ -46,7 +47,7 @@ def find_paths(prefix: np.ndarray, per_text: np.ndarray, size: int, seed: int) -
     total = n - size + 1  # windows, with those that cross texts
     if total < 1:
         none = np.empty(0, np.uint64)
-        return Paths(none, none, none.astype(np.int64), none.astype(np.int64))
+        return Paths(none, none, *[none.astype(np.int64)] * 3)
     seeds = mix((prefix[seed:] - prefix[:-seed]) * powers(_INVERSE, n - seed + 1))
     width = size - seed + 1
     place = np.empty(total, np.int64)
@@ -68,7 +69,7 @@ def find_paths(prefix: np.ndarray, per_text: np.ndarray, size: int, seed: int) -
     new[1:] &= turn | ~inside[:-1]
     last[:-1] &= turn | ~inside[1:]
     starts, stops = np.flatnonzero(new), np.flatnonzero(last)
-    return Paths(seeds[place[starts]], span_hash(prefix, starts, stops + size), starts, stops - starts + 1)
+    return Paths(seeds[place[starts]], span_hash(prefix, starts, stops + size), starts, stops - starts + 1, place[starts])
 
 
 def in_blocks(documents: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:

@@ -21,9 +21,9 @@ from logtide.llm.paths import Paths, find_paths, in_blocks, running_hash, span_h
 from logtide.llm.run_length_index import repeats_of_earlier
 from logtide.llm.word_hashes import byte_codes, mix, text_bytes
 
-SEED = 24
+SEED = 40
 #: More different paths than this at one anchor are taken apart into single windows.
-CROWD = 200
+CROWD = 100
 INDEX_BYTES = 2 << 20
 _WHOLE = 2**31 - 1
 _LAST = 2**63 - 1
@@ -50,6 +50,21 @@ def _ranges(path: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return path[new], place[new], place[last] if len(path) else place
 
 
+def _may_repeat(texts: list[bytes], groups: np.ndarray, seeds: np.ndarray, size: int) -> np.ndarray:
+    """Strings worth indexing: a window reaches half its other bytes past the anchor on one side, so a repeat shares that side."""
+    side = (size - SEED + 1) // 2
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    prefix = running_hash(byte_codes()[np.frombuffer(b"".join(texts), np.uint8)])
+    first = np.cumsum(lengths) - lengths
+    keep = np.zeros(len(texts), bool)
+    for low, high in ((seeds - side, seeds + SEED), (seeds, seeds + SEED + side)):
+        some = np.flatnonzero((low >= 0) & (high <= lengths))
+        key = span_hash(prefix, first[some] + low[some], first[some] + high[some]) + mix(groups[some].astype(np.uint64))
+        _, which, count = np.unique(key, return_inverse=True, return_counts=True)
+        keep[some[count[which] > 1]] = True
+    return np.flatnonzero(keep)
+
+
 def repeated_ranges(blocks: DataFrame, size: int) -> DataFrame:
     """(block, path, low, high): windows low..high of the path's first place in the block occurred earlier."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +111,7 @@ def repeated_ranges(blocks: DataFrame, size: int) -> DataFrame:
             raw = data.tobytes()
             texts = [raw[a: a + n + size - 1] for a, n in zip(paths.starts[hit[whole]].tolist(), paths.windows[hit[whole]].tolist())]
             out.append((paths.anchors[hit[whole]], paths.keys[hit[whole]], ids[whole], at_text + paths.starts[hit[whole]],
-                        np.full(len(texts), -1), texts))
+                        np.full(len(texts), -1), paths.seeds[hit[whole]] - paths.starts[hit[whole]], texts))
             each, ids = hit[~whole], ids[~whole]
             counts = paths.windows[each]
             offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -110,17 +125,17 @@ def repeated_ranges(blocks: DataFrame, size: int) -> DataFrame:
             first = np.zeros(len(window), bool)
             first[np.unique(window, return_index=True)[1]] = True
             out.append((np.where(first, window, mix(path + offset.astype(np.uint64))), path, ids, at,
-                        np.where(first, offset, -2 - offset), [None] * len(window)))
+                        np.where(first, offset, -2 - offset), np.zeros(len(window), np.int64), [None] * len(window)))
         if not out:
             return pieces.empty_table()
-        anchor, path, ids, at, offset = (np.concatenate(x) for x in list(zip(*out))[:5])
+        anchor, path, ids, at, offset, seed = (np.concatenate(x) for x in list(zip(*out))[:6])
         return pa.table([anchor.view(np.int64), path.view(np.int64), ids, np.full(len(ids), wanted.column("block")[0].as_py()), at,
-                         offset, pa.array([t for x in out for t in x[5]], pa.binary())], schema=pieces)
+                         offset, seed, pa.array([t for x in out for t in x[6]], pa.binary())], schema=pieces)
 
     pieces = pa.schema([("anchor", pa.int64()), ("path", pa.int64()), ("doc_id", pa.int64()), ("block", pa.int64()),
-                        ("at", pa.int64()), ("place", pa.int64()), ("text", pa.binary())])
+                        ("at", pa.int64()), ("place", pa.int64()), ("seed", pa.int64()), ("text", pa.binary())])
     supplied = (blocks.groupBy("block").cogroup(wanted.groupBy("block"))
-                .applyInArrow(supply, "anchor long, path long, doc_id long, block long, at long, place long, text binary"))
+                .applyInArrow(supply, "anchor long, path long, doc_id long, block long, at long, place long, seed long, text binary"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor"):
@@ -134,7 +149,11 @@ def repeated_ranges(blocks: DataFrame, size: int) -> DataFrame:
                 groups = np.cumsum(np.diff(anchor[strings], prepend=anchor[strings[:1]]) != 0)
                 volume = np.cumsum([len(t) for t in texts]) // INDEX_BYTES
                 part = volume[np.searchsorted(groups, groups)]  # a group goes where its first string goes
+                seeds = table.column("seed").to_numpy()[strings]
                 for own in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
+                    own = own[_may_repeat([texts[i] for i in own], groups[own], seeds[own], size)]
+                    if not len(own):
+                        continue
                     string, at = repeats_of_earlier([texts[i] for i in own], groups[own], size)
                     row, first, last = _ranges(string, at)
                     rows.append(strings[own[row]])

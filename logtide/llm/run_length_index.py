@@ -28,15 +28,24 @@ def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     key = np.zeros(n, np.uint64)
     for j in range(8):
         key = key << np.uint64(8) | np.where(left > j, text[j: j + n], 0).astype(np.uint64)
-    length = 8
+    order = np.argsort(key)
+    new = np.diff(key[order], prepend=~key[order[:1]]) != 0
+    slots, length = np.arange(n), 8
+    rank = np.empty(n, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(new, slots, 0))
     while True:
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
-        if rank[order[-1]] == n - 1:
+        # Only suffixes that are still equal to a neighbour are sorted again, by what follows.
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        if not len(tied):
             return order
-        after = np.where(left > length, rank[np.minimum(np.arange(n) + length, n - 1)], owner)
-        key = rank.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64)
+        own = order[tied]
+        after = np.where(left[own] > length, rank[np.minimum(own + length, n - 1)], owner[own])
+        key = rank[own] << 32 | after
+        by_key = np.argsort(key)
+        key, own = key[by_key], own[by_key]
+        order[tied] = own
+        new[tied] = np.diff(key, prepend=-1) != 0
+        rank[own] = np.maximum.accumulate(np.where(new[tied], tied, 0))
         length *= 2
 
 
