@@ -260,3 +260,17 @@ def similarity_classes(documents: DataFrame, similarity: float = 0.8) -> DataFra
     rows = keyed.join(texts, "text_key").select("doc_id", "root", (F.col("links") + F.col("copies") - 1).alias("n_links"))
     names = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return rows.join(names, "root").select("doc_id", "class_id", "n_links")
+
+
+def one_per_class(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The rows of `documents` with the smallest doc_id of each class of `similarity_classes`; null ids come last.
+
+    Columns are unchanged.  Of rows that share id and text one is kept.
+    """
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    keyed = with_text_keys(documents, into="_text_key").withColumn("_rank", rank)
+    texts = near_duplicate_texts(documents, similarity).select(F.col("text_key").alias("_text_key"), "root")
+    # Ids and keys alone decide who stays; the texts move once.
+    light = with_text_keys(documents.select("doc_id", "text"), into="_text_key").select("_text_key", rank.alias("_rank"))
+    kept = light.join(texts, "_text_key").groupBy("root").agg(F.min(F.struct("_rank", "_text_key")).alias("kept")).select("kept.*")
+    return keyed.join(kept, ["_text_key", "_rank"]).dropDuplicates(["_text_key", "_rank"]).select(documents.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import bpe_codec, fingerprints, jaccard_join, neighbours, run_length_dedup, substring_dedup, token_counts, toxicity
+from logtide.llm import bpe_codec, fingerprints, jaccard_join, neighbours, packing, run_length_dedup, substring_dedup, token_counts, toxicity
 
 #: Texts scored at least this high are called toxic.
 TOXIC_FROM = 0.3
@@ -73,4 +73,10 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def earlier_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removes every byte of a 100-byte string that already occurred earlier in the corpus."""
-    return run_length_dedup.remove_earlier_strings(table(spark, tables_dir, "documents")).drop("kept")
+    return run_length_dedup.remove_earlier_strings(table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packs all documents into training sequences of 1,024 to 8,192 tokens."""
+    counted = token_counts.with_token_counts(table(spark, tables_dir, "documents").select("doc_id", "text"), word_vocabulary_path())
+    return packing.pack_documents(counted)

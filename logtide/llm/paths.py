@@ -73,8 +73,8 @@ def find_paths(prefix: np.ndarray, per_text: np.ndarray, size: int, seed: int) -
 
 
 def in_blocks(documents: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
-    """(doc_id, text, block): documents dealt out by content to blocks of about `block_bytes` of text."""
+    """`documents` with a column _block that deals them out to blocks of about `block_bytes` of text."""
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
-    return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
-                            F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
+    return (documents.withColumn("text", F.coalesce("text", F.lit("")))
+            .withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))))

@@ -9,12 +9,15 @@ Each task indexes a few megabytes at a time.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from logtide.llm.batches import text_slices, whole_groups
 from logtide.llm.paths import Paths, find_paths, in_blocks, running_hash, span_hash
@@ -29,6 +32,15 @@ _WHOLE = 2**31 - 1
 _LAST = 2**63 - 1
 
 
+class Cut(NamedTuple):
+    """A slice of documents with what was cut out of each text."""
+    rows: pa.RecordBatch
+    sizes: np.ndarray
+    removed: np.ndarray
+    spans: np.ndarray
+    kept: list[bytes]
+
+
 def _in_order(table: pa.Table) -> list[pa.RecordBatch]:
     """The texts of a block by doc_id, then text, in slices."""
     ordered = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
@@ -76,7 +88,7 @@ def repeated_ranges(blocks: DataFrame, size: int) -> DataFrame:
                     [pa.array(paths.anchors.view(np.int64)), pa.array(paths.keys.view(np.int64)),
                      part.column("doc_id").take(owner), part.column("block").take(owner)], ["anchor", "path", "doc_id", "block"])
 
-    found = (blocks.withColumn("doc_id", F.coalesce("doc_id", F.lit(_LAST)))
+    found = (blocks.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"), "text", F.col("_block").alias("block"))
              .mapInArrow(find, "anchor long, path long, doc_id long, block long"))
     place = F.struct("doc_id", "block")
     anchors = (found.groupBy("anchor").agg(F.count("*").alias("total"), F.min("path").alias("low"), F.max("path").alias("high"))
@@ -134,7 +146,7 @@ def repeated_ranges(blocks: DataFrame, size: int) -> DataFrame:
 
     pieces = pa.schema([("anchor", pa.int64()), ("path", pa.int64()), ("doc_id", pa.int64()), ("block", pa.int64()),
                         ("at", pa.int64()), ("place", pa.int64()), ("seed", pa.int64()), ("text", pa.binary())])
-    supplied = (blocks.groupBy("block").cogroup(wanted.groupBy("block"))
+    supplied = (blocks.groupBy("_block").cogroup(wanted.groupBy("block"))
                 .applyInArrow(supply, "anchor long, path long, doc_id long, block long, at long, place long, seed long, text binary"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,16 +181,11 @@ def repeated_ranges(blocks: DataFrame, size: int) -> DataFrame:
     return later.union(within)
 
 
-def remove_earlier_strings(documents: DataFrame, size: int = 100) -> DataFrame:
-    """Per document: UTF-8 bytes, bytes removed, number of removed runs, digest of the kept bytes, and those bytes.
-
-    Each byte covered by a `size`-byte string that also starts earlier is removed: in a document with a smaller
-    doc_id, or earlier in the same one.  Null ids come last.  Rows that share an id are ordered in a fixed but
-    arbitrary way, so of identical rows one stays whole.  A null text is empty.  One row per input row.
-    """
+def _cut(documents: DataFrame, size: int, result: Callable[[Cut], pa.Table], schema: str | StructType) -> DataFrame:
+    """Cuts earlier strings out of all texts; `result` shapes the rows from each slice of documents."""
     if size < SEED:
         raise ValueError(f"size must be at least {SEED}")
-    blocks = in_blocks(documents)
+    blocks = in_blocks(documents.withColumn("doc_id", F.col("doc_id").cast("long")))
 
     def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
         parts = _in_order(table) if table.num_rows else []
@@ -210,13 +217,42 @@ def remove_earlier_strings(documents: DataFrame, size: int = 100) -> DataFrame:
             kept_ends = offsets - removed[offsets]
             raw = data[~gone].tobytes()
             kept = [raw[x:y] for x, y in zip(kept_ends[:-1].tolist(), kept_ends[1:].tolist())]
-            out.append(pa.table({
-                "doc_id": part.column("doc_id"), "n_bytes": np.diff(offsets), "n_removed": np.diff(removed[offsets]),
-                "n_spans": np.diff(spans[offsets]), "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept],
-                "kept": pa.array(kept, pa.binary())}))
-        return pa.concat_tables(out) if out else schema.empty_table()
-
-    schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                        ("kept_sha256", pa.string()), ("kept", pa.binary())])
-    return blocks.groupBy("block").cogroup(repeated_ranges(blocks, size).groupBy("block")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+            out.append(result(Cut(part, np.diff(offsets), np.diff(removed[offsets]), np.diff(spans[offsets]), kept)))
+        return pa.concat_tables(out) if out else empty
+
+    empty = to_arrow_schema(documents.sparkSession.createDataFrame([], schema).schema).empty_table()
+    return (blocks.groupBy("_block").cogroup(repeated_ranges(blocks, size).groupBy("block")).applyInArrow(cut, schema))
+
+
+def remove_earlier_strings(documents: DataFrame, size: int = 100) -> DataFrame:
+    """Per document: UTF-8 bytes, bytes removed, number of removed runs, and digest of the kept bytes.
+
+    Each byte covered by a `size`-byte string that also starts earlier is removed: in a document with a smaller
+    doc_id, or earlier in the same one.  Null ids come last.  Rows that share an id are ordered in a fixed but
+    arbitrary way, so of identical rows one stays whole.  A null text is empty.  One row per input row.
+    """
+    def digests(cut: Cut) -> pa.Table:
+        return pa.table({"doc_id": cut.rows.column("doc_id"), "n_bytes": cut.sizes, "n_removed": cut.removed, "n_spans": cut.spans,
+                         "kept_sha256": [hashlib.sha256(k).hexdigest() for k in cut.kept]})
+
+    return _cut(documents.select("doc_id", "text"), size, digests,
+                "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def without_earlier_strings(documents: DataFrame, size: int = 100) -> DataFrame:
+    """`documents` with the strings that `remove_earlier_strings` finds cut out of their texts.
+
+    A letter cut through goes whole.  Documents of which nothing is left are dropped; ones that were empty before
+    stay.  An n_chars column is brought up to date, others are unchanged.
+    """
+    def texts(cut: Cut) -> pa.Table:
+        stay = pa.array([bool(k) or not size for k, size in zip(cut.kept, cut.sizes)])
+        kept = pa.array([k.decode("utf-8", "ignore") for k in cut.kept], pa.string())
+        columns = [kept if name == "text" else cut.rows.column(name) for name in names]
+        return pa.table(columns, names=names).filter(stay)
+
+    names = documents.columns
+    kept = _cut(documents, size, texts, documents.withColumn("doc_id", F.col("doc_id").cast("long")).schema)
+    if "n_chars" in names:
+        kept = kept.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return kept

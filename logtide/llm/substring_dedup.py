@@ -89,7 +89,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
     """
     if not SEED <= size <= SEED + 63:
         raise ValueError(f"size must be from {SEED} to {SEED + 63}")
-    blocks = in_blocks(documents)
+    blocks = (in_blocks(documents.select(F.col("doc_id").cast("long"), "text")).withColumnRenamed("_block", "block"))
 
     def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
         order = np.argsort(marks.column("path").to_numpy().view(np.uint64))
