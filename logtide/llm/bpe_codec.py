@@ -26,7 +26,7 @@ from logtide.llm.word_bpe import WORD_END, RecentCache, distinct_chunks, vocabul
 _NEVER = 1 << 60
 #: Letters with a word-end mark are written this far above the plain ones.
 _END_SHIFT = 0x400
-_CACHED_CHUNKS = 1_000_000
+_CACHED_CHUNKS = 300_000
 
 
 def _symbols(token: str) -> str:
@@ -172,7 +172,7 @@ def encode_texts(documents: DataFrame, vocabulary_path: str, text: str = "text",
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text, 16 << 20):
+            for part in text_slices(batch, text, 6 << 20):
                 coded = encoder(vocabulary_path).encode(part.column(text)).cast(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*part.columns, coded], [*part.schema.names, ids])
 
@@ -193,7 +193,7 @@ def token_digests(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coder = encoder(vocabulary_path)
-            for part in text_slices(batch, "text", 16 << 20):
+            for part in text_slices(batch, "text", 6 << 20):
                 ids = coder.encode(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()),

@@ -20,7 +20,7 @@ from logtide.llm.batches import text_slices
 from logtide.llm.word_bpe import WORD_END, RecentCache, distinct_chunks, vocabulary
 
 _NONE = np.int32(2**31 - 1)
-_CACHED_CHUNKS = 1_000_000
+_CACHED_CHUNKS = 300_000
 
 
 class TokenCounter:
@@ -113,7 +113,7 @@ def with_token_counts(documents: DataFrame, vocabulary_path: str, text: str = "t
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text, 16 << 20):
+            for part in text_slices(batch, text, 6 << 20):
                 counts = counter(vocabulary_path).count(part.column(text))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(counts, pa.int64())], [*part.schema.names, into])
 
@@ -128,7 +128,7 @@ def token_budget(documents: DataFrame, vocabulary_path: str, limit: int = 2048)
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", 16 << 20):
+            for part in text_slices(batch, "text", 6 << 20):
                 texts = part.column("text")
                 counts = counter(vocabulary_path).count(texts)
                 yield pa.RecordBatch.from_arrays(
