@@ -9,10 +9,10 @@ from pyspark.sql import types as T
 from logtide.functions.casts import parse_event_time
 from logtide.schema import WIRE_FIELDS
 
-# Payload decoded with details as raw JSON text, so that a details value of the
-# wrong type leaves the other six fields intact.
-_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in WIRE_FIELDS])
+# A field of the wrong type, such as a details value that is no object, reads as
+# NULL and leaves the others intact.
 _DETAILS_SCHEMA = T.MapType(T.StringType(), T.StringType())
+_WIRE_SCHEMA = T.StructType([T.StructField(f, _DETAILS_SCHEMA if f == "details" else T.StringType()) for f in WIRE_FIELDS])
 
 
 def encode_events(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -31,6 +31,17 @@ def payload_text(value: Column) -> Column:
     return F.when(value.isNotNull() & (F.length(value) > 0) & F.is_valid_utf8(text), text)
 
 
+def single_object(text: Column, schema: T.StructType) -> Column:
+    """The text parsed by ``schema`` if it is exactly one JSON object, else NULL.
+
+    The parser by itself stops after the first value.  Inside brackets it reads to
+    the end, so text after the object makes the array invalid or longer.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    one = F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), parsed)
+    return F.when(F.size(one) == 1, F.element_at(one, 1))
+
+
 def decode_events(df: DataFrame, column: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Decode payload bytes into the seven wire fields, keeping every row.
 
@@ -44,14 +55,11 @@ def decode_events(df: DataFrame, column: str = "value", keep: list[str] | None =
     # that column in a second projection (the optimizer keeps the two apart,
     # rather than inlining the parse into every field).
     parsed = df.select(*[F.col(c) for c in keep],
-                       F.from_json(payload_text(F.col(column)), _TEXT_SCHEMA).alias("_wire"))
-    details_text = F.col("_wire.details")
-    is_object = F.coalesce(F.startswith(F.ltrim(details_text), F.lit("{")), F.lit(False))
-    details = F.when(is_object, F.from_json(details_text, _DETAILS_SCHEMA))
+                       single_object(payload_text(F.col(column)), _WIRE_SCHEMA).alias("_wire"))
     return parsed.select(
         *[F.col(c) for c in keep],
         *[F.col(f"_wire.{f}").alias(f) for f in WIRE_FIELDS if f != "details"],
-        details.alias("details"),
+        F.col("_wire.details").alias("details"),
     )
 
 

@@ -22,6 +22,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A table's path for a streaming read, as a pattern that matches only it.
+
+    The stream source lists a folder of part files and a single file alike when it
+    gets a pattern; a plain path to a single file it refuses.
+    """
+    return f"{table_path(tables_dir, name)[:-1]}[t]"
+
+
 def hot_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hot tier's stored rows, fourteen enriched columns in order."""
     return enriched(spark.read.parquet(table_path(tables_dir, "hot_events")))
@@ -40,8 +49,7 @@ def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monitoring topic's messages read as a stream from the earliest offset."""
-    return (spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "topic_messages.parquet")
-            .parquet(tables_dir))
+    return spark.readStream.schema(TOPIC_SCHEMA).parquet(stream_path(tables_dir, "topic_messages"))
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtide.plans.tables import archive_events
+from logtide.plans.tables import archive_events, stream_path
 from logtide.schema import DEFAULT_EVENT_TYPE_SELECTION, DEFAULT_SEVERITY_SELECTION, ENRICHED_SCHEMA
 from logtide.sources import tiers
 from logtide.sources.sizing import run_dir
@@ -16,8 +16,7 @@ from logtide.streaming.runner import available_now
 
 def hot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hot tier's stored rows read as a stream of files."""
-    return (spark.readStream.schema(ENRICHED_SCHEMA).option("pathGlobFilter", "hot_events.parquet")
-            .parquet(tables_dir))
+    return spark.readStream.schema(ENRICHED_SCHEMA).parquet(stream_path(tables_dir, "hot_events"))
 
 
 def write_hot_tier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtide.functions.timebuckets import seconds_between, utc_date
 from logtide.operators import codec, enrich, profiling
 from logtide.operators.scoring import fit_service_baseline
-from logtide.plans.tables import archive_events, sink_offsets, topic_messages, topic_stream, utc
+from logtide.plans.tables import archive_events, sink_offsets, stream_path, topic_messages, topic_stream, utc
 from logtide.schema import ENRICHED_COLUMNS
 from logtide.sources import topic as topic_io
 from logtide.sources.sizing import run_dir
@@ -109,8 +109,8 @@ def publish_events(spark: SparkSession, tables_dir: str, target: str | None = No
 def read_event_stream(spark: SparkSession, tables_dir: str, starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to the topic (a stand-in folder) and collect partition, offset, value."""
     out, ckpt = run_dir(spark, "event-stream"), run_dir(spark, "event-stream-ckpt")
-    stream = topic_io.read_event_stream(spark, tables_dir, starting_offsets=starting_offsets, fmt="parquet",
-                                        glob="topic_messages.parquet")
+    stream = topic_io.read_event_stream(spark, stream_path(tables_dir, "topic_messages"), starting_offsets=starting_offsets,
+                                        fmt="parquet")
     q = monitors.start_append(stream.select("partition", "offset", "value"), out, ckpt, available_now())
     q.awaitTermination()
     return spark.read.schema("partition int, offset long, value binary").parquet(out)
@@ -119,8 +119,8 @@ def read_event_stream(spark: SparkSession, tables_dir: str, starting_offsets: st
 def enrich_to_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the topic-to-tiers stream over the whole topic and return the cold tier."""
     root = run_dir(spark, "tiers")
-    stream = topic_io.read_event_stream(spark, tables_dir, starting_offsets="earliest", fmt="parquet",
-                                        glob="topic_messages.parquet")
+    stream = topic_io.read_event_stream(spark, stream_path(tables_dir, "topic_messages"), starting_offsets="earliest",
+                                        fmt="parquet")
     run_dual_tier(enrich.enrich_payloads(stream), f"{root}/hot", f"{root}/cold", f"{root}/checkpoints",
                   trigger=available_now())
     return read_cold_tier(spark, f"{root}/cold")
@@ -129,21 +129,21 @@ def enrich_to_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_events_per_minute(spark: SparkSession, tables_dir: str, lateness_minutes: int = 10) -> DataFrame:
     """Running per-minute, per-type counts of on-time events; the final result."""
     root = run_dir(spark, "events-per-minute")
-    counts = monitors.events_per_minute(topic_stream(spark, tables_dir), lateness_minutes)
-    q = monitors.start_update_log(counts, f"{root}/log", f"{root}/ckpt", ["minute", "event_type"], available_now())
+    keys = ["minute", "event_type"]
+    q = monitors.start_count_log(topic_stream(spark, tables_dir), lambda m: monitors.events_per_minute(m, lateness_minutes),
+                                 f"{root}/log", f"{root}/ckpt", keys, available_now())
     q.awaitTermination()
-    return monitors.read_update_log(spark, f"{root}/log", ["minute", "event_type"],
-                                    ["minute", "event_type", "events"])
+    return monitors.read_count_log(spark, f"{root}/log", keys, [*keys, "events"])
 
 
 def stream_health_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running health counters per service over the topic stream; the final result."""
     root = run_dir(spark, "health-counters")
-    counts = monitors.health_by_service(topic_stream(spark, tables_dir))
-    q = monitors.start_update_log(counts, f"{root}/log", f"{root}/ckpt", ["service_name"], available_now())
+    q = monitors.start_count_log(topic_stream(spark, tables_dir), monitors.health_by_service, f"{root}/log", f"{root}/ckpt",
+                                 ["service_name"], available_now())
     q.awaitTermination()
     cols = ["service_name", "total_events", "critical_events", "error_events", "anomaly_events"]
-    return monitors.read_update_log(spark, f"{root}/log", ["service_name"], cols)
+    return monitors.read_count_log(spark, f"{root}/log", ["service_name"], cols)
 
 
 def stream_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ Cold tier.  Append-only Parquet partitioned by service_name then event_type
 
 from __future__ import annotations
 
+import json
 import datetime as dt
 import uuid
 
@@ -149,7 +150,9 @@ def write_hot_tier(df: DataFrame, target: str, checkpoint: str | None = None, fm
     spark = df.sparkSession
     if fmt == "parquet":
         def merge(batch: DataFrame, batch_id: int) -> None:
-            upsert_hot_tier(batch.sparkSession, batch, target, change_id=f"batch-{batch_id}")
+            # Batch numbers start anew in every query, so the query's own id, kept in its checkpoint, goes with them.
+            query = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+            upsert_hot_tier(batch.sparkSession, batch, target, change_id=f"{query}-{batch_id}")
     else:
         def merge(batch: DataFrame, batch_id: int) -> None:
             enriched(batch).write.format(fmt).options(**(options or {})).mode("append").save()

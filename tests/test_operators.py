@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from logtide.functions import text
 from logtide.functions.casts import parse_log_time
 from logtide.operators import codec, enrich, parse, scoring, selection
 from logtide.operators import aggregates as agg
@@ -301,3 +302,27 @@ def test_hot_tier_connector_options():
     assert (opts["es.nodes"], opts["es.port"], opts["es.resource"], opts["es.mapping.id"]) == (
         "search-1", "9200", "monitoring_data", "event_id")
     assert es_options("search-1:9201", "idx")["es.port"] == "9201"
+
+
+def test_decode_accepts_exactly_one_json_object(spark):
+    # Made-up payloads, malformed on purpose.
+    cases = {
+        '{"event_id":"a"}': "a", ' {"event_id":"a"}\n': "a", '{"event_id":"a"} trailing': None,
+        '{"event_id":"a"}{"event_id":"b"}': None, '{"event_id":"a"},{"event_id":"b"}': None, "{'event_id':'a'}": None,
+        '[{"event_id":"a"}]': None, '{"event_id":"a"}]': None, '{"event_id":"a"': None, "null": None}
+    rows = spark.createDataFrame([(t, bytearray(t.encode())) for t in cases], "text string, value binary")
+    assert {r.text: r.event_id for r in codec.decode_events(rows, keep=["text"]).collect()} == cases
+
+
+def test_details_given_as_text_is_no_map(spark):
+    row = spark.createDataFrame([(bytearray(b'{"event_id":"a","details":"{\\"x\\":1}"}'),)], "value binary")
+    decoded = codec.decode_events(row).first()
+    assert decoded.event_id == "a" and decoded.details is None
+
+
+def test_lenient_decoding_keeps_genuine_replacement_characters(spark):
+    # Bytes made invalid on purpose.
+    values = [b"a\xef\xbf\xbdb\xffc", b"\xe2\x82A\xc3\xa9", b"ok\xef\xbf\xbd", b"\xf0\x9f\x98\x80\xf0\x9f", b"", None]
+    rows = spark.createDataFrame([(i, None if v is None else bytearray(v)) for i, v in enumerate(values)], "i int, value binary")
+    got = [r.t for r in rows.select("i", text.decode_utf8_lenient(F.col("value")).alias("t")).orderBy("i").collect()]
+    assert got == [None if v is None else v.decode("utf-8", "ignore") for v in values]

@@ -202,21 +202,61 @@ def test_sink_failing_while_running_stops_the_other(spark, small, tmp_path):
     assert not any(q.isActive for q in spark.streams.active)
 
 
-def test_update_log_consolidation_keeps_results(spark, sf001, tmp_path):
+def test_count_log_consolidation_keeps_results(spark, sf001, tmp_path):
     from logtide.schema import TOPIC_SCHEMA
     folder = str(tmp_path / "topic")
     _split_into_files(topic_messages(spark, sf001), folder, 5, "timestamp")
     stream = (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(folder))
-    q = monitors.start_update_log(monitors.health_by_service(stream), str(tmp_path / "log"), str(tmp_path / "ckpt"),
-                                  ["service_name"], trigger={"availableNow": True}, consolidate_every=2)
+    q = monitors.start_count_log(stream, monitors.health_by_service, str(tmp_path / "log"), str(tmp_path / "ckpt"),
+                                 ["service_name"], trigger={"availableNow": True}, consolidate_every=2)
     q.awaitTermination()
     cols = ["service_name", "total_events", "critical_events", "error_events", "anomaly_events"]
-    got = monitors.read_update_log(spark, str(tmp_path / "log"), ["service_name"], cols)
+    got = monitors.read_count_log(spark, str(tmp_path / "log"), ["service_name"], cols)
     batch = enrich.enrich_payloads(topic_messages(spark, sf001)).groupBy("service_name").agg(*aggregates.health_counts())
     assert_same_rows(got.collect(), batch.collect(), "consolidated health counters")
-    remaining = sorted(p.name for p in (tmp_path / "log").iterdir() if p.name.startswith("_batch="))
-    assert remaining == ["_batch=5"] or len(remaining) <= 2
+    remaining = [p.name for p in (tmp_path / "log").iterdir() if p.name.startswith("_batch=")]
+    assert len(remaining) <= 4  # those since the snapshot before the newest
+
+
+@pytest.fixture(scope="module")
+def foldered(spark, sf001, tmp_path_factory):
+    """The stream jobs' tables stored as folders of several part files, the topic one partition after another."""
+    root = tmp_path_factory.mktemp("tables")
+    topic_messages(spark, sf001).repartitionByRange(5, "partition").write.parquet(str(root / "topic_messages.parquet"))
+    for name in ("hot_events", "archive_events"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+@pytest.mark.parametrize("job", [
+    topic.read_event_stream, topic.stream_events_per_minute, topic.stream_health_counters, topic.stream_alert_feed,
+    topic.stream_dedupe_events, topic.baseline_stream_scores, tiers.write_hot_tier, tiers.write_cold_tier, tiers.live_latest_events])
+def test_streams_read_tables_stored_as_folders(spark, sf001, foldered, job):
+    whole, parts = job(spark, sf001).count(), job(spark, foldered).count()
+    assert whole == parts > 0
+
+
+def test_counts_are_exact_when_partitions_arrive_one_after_another(spark, sf001, foldered, tmp_path):
+    from logtide.schema import TOPIC_SCHEMA
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{foldered}/topic_messages.parquet")
+    keys = ["minute", "event_type"]
+    monitors.start_count_log(stream, monitors.events_per_minute, str(tmp_path / "log"), str(tmp_path / "ckpt"), keys,
+                             trigger={"availableNow": True}).awaitTermination()
+    got = monitors.read_count_log(spark, str(tmp_path / "log"), keys, [*keys, "events"])
+    assert_same_rows(got.collect(), monitors.events_per_minute(topic_messages(spark, sf001)).collect(), "per minute")
+
+
+def test_two_streams_into_one_hot_tier_both_arrive(spark, sf001, tmp_path):
+    from logtide.schema import ENRICHED_SCHEMA
+    from logtide.sources import tiers as tier_io
+    stored = spark.read.parquet(f"{sf001}/hot_events.parquet").where("event_id IS NOT NULL")
+    for half in (0, 1):
+        stored.where(F.pmod(F.xxhash64("event_id"), F.lit(2)) == half).write.parquet(str(tmp_path / f"in{half}"))
+        stream = spark.readStream.schema(ENRICHED_SCHEMA).parquet(str(tmp_path / f"in{half}"))
+        tier_io.write_hot_tier(stream, str(tmp_path / "tier"), checkpoint=str(tmp_path / f"ckpt{half}"),
+                               trigger={"availableNow": True}).awaitTermination()
+    assert tier_io.read_hot_tier(spark, str(tmp_path / "tier")).count() == stored.select("event_id").distinct().count()
 
 
 def test_dashboard_panels_match_the_single_panel_jobs(spark, sf001):
