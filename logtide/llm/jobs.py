@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from logtide.llm import bpe_codec, fingerprints, jaccard_join, neighbours, packing, run_length_dedup, substring_dedup, token_counts, toxicity
 
+#: Rows per Arrow batch.  Texts are long, and a Python worker holds a whole batch of them.
+BATCH_ROWS = 2000
 #: Texts scored at least this high are called toxic.
 TOXIC_FROM = 0.3
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder; also sets the session's Arrow batches to a size that suits long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -189,8 +189,11 @@ def _cut(documents: DataFrame, size: int, result: Callable[[Cut], pa.Table], sch
 
     def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
         parts = _in_order(table) if table.num_rows else []
-        found = [_paths(part, size) for part in parts]
-        keys = np.concatenate([f[3].keys for f in found]) if found else np.empty(0, np.uint64)
+        found = []
+        for part in parts:
+            data, offsets, _, paths = _paths(part, size)
+            found.append((data, offsets, paths))
+        keys = np.concatenate([paths.keys for _, _, paths in found]) if found else np.empty(0, np.uint64)
         distinct, first = np.unique(keys, return_index=True)
         again = np.ones(len(keys), bool)
         again[first] = False
@@ -199,7 +202,7 @@ def _cut(documents: DataFrame, size: int, result: Callable[[Cut], pa.Table], sch
         order = np.argsort(target)
         target, low, high = target[order], marks.column("low").to_numpy()[order], marks.column("high").to_numpy()[order]
         out, seen = [], 0
-        for part, (data, offsets, _, paths) in zip(parts, found):
+        for part, (data, offsets, paths) in zip(parts, found):
             n, count = len(data), len(paths.keys)
             repeated = np.flatnonzero(again[seen: seen + count])
             a, b = np.searchsorted(target, [seen, seen + count])
