@@ -13,6 +13,7 @@ from logtide.schema import WIRE_FIELDS
 # NULL and leaves the others intact.
 _DETAILS_SCHEMA = T.MapType(T.StringType(), T.StringType())
 _WIRE_SCHEMA = T.StructType([T.StructField(f, _DETAILS_SCHEMA if f == "details" else T.StringType()) for f in WIRE_FIELDS])
+_ID_SCHEMA = T.StructType([T.StructField("event_id", T.StringType())])
 
 
 def encode_events(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -83,7 +84,7 @@ def quarantine_reasons(df: DataFrame, column: str = "value") -> DataFrame:
         F.schema_of_variant(F.try_variant_get(v, "$.details", "variant")).alias("_details_kind"))
     details_kind = F.col("_details_kind")
     reason = (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-              .when(F.col("_text").isNull() | v.isNull() | ~F.startswith(F.col("_kind"), F.lit("OBJECT")),
+              .when(single_object(F.col("_text"), _ID_SCHEMA).isNull() | v.isNull() | ~F.startswith(F.col("_kind"), F.lit("OBJECT")),
                     F.lit("not_json"))
               .when(F.coalesce(F.col("_id_kind"), F.lit("")) != F.lit("STRING"), F.lit("no_event_id"))
               .when((F.coalesce(F.col("_ts_kind"), F.lit("")) != F.lit("STRING"))

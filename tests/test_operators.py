@@ -326,3 +326,10 @@ def test_lenient_decoding_keeps_genuine_replacement_characters(spark):
     rows = spark.createDataFrame([(i, None if v is None else bytearray(v)) for i, v in enumerate(values)], "i int, value binary")
     got = [r.t for r in rows.select("i", text.decode_utf8_lenient(F.col("value")).alias("t")).orderBy("i").collect()]
     assert got == [None if v is None else v.decode("utf-8", "ignore") for v in values]
+
+
+def test_text_after_the_object_is_quarantined(spark):
+    # Made-up payloads, the second malformed on purpose.
+    good = '{"event_id":"a","timestamp":"2026-10-01 00:00:00"}'
+    rows = spark.createDataFrame([(1, bytearray(good.encode())), (2, bytearray((good + " more").encode()))], "i int, value binary")
+    assert {r.i: r.reason for r in codec.quarantine_reasons(rows).collect()} == {1: None, 2: "not_json"}
