@@ -86,9 +86,12 @@ def train_event_classifier(df: DataFrame, seed: int = 7, test_share: float = 0.2
     metrics (median-filled).  Targets are the labels stored by the model in
     service.  Returns ``(model, report)``: the fitted pipeline, and per label the
     held-out rows, precision, recall and F1 plus the overall held-out accuracy.
+    All copies of an event are on the same side of the split.
     """
     labelled = _classifier_inputs(df.where(F.col("ai_category").isin(*AI_CATEGORIES)))
-    train, test = labelled.randomSplit([1 - test_share, test_share], seed=seed)
+    event = F.coalesce(F.col("event_id"), F.col("message"), F.lit(""))
+    held_out = F.pmod(F.xxhash64(event, F.lit(seed)), F.lit(1000)) < round(1000 * test_share)
+    train, test = labelled.where(~held_out), labelled.where(held_out)
     model = _classifier_pipeline(seed).fit(train)
     labels = model.stages[4].labels
     predicted = model.transform(test).withColumn(

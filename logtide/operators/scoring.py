@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from logtide.functions.scoring import HIGH_BAND, LOW_BAND, alert_route, band_label, default_score
 from logtide.schema import NUMERIC_METRICS
-from logtide.sources.sizing import broadcast_if_small
 
 
 def classify_events(df: DataFrame, low: float = LOW_BAND, high: float = HIGH_BAND) -> DataFrame:
@@ -53,14 +52,13 @@ def fit_service_baseline(history: DataFrame, metrics: tuple[str, ...] = NUMERIC_
 
 
 def baseline_scorer(df: DataFrame, baseline: DataFrame, metrics: tuple[str, ...] = NUMERIC_METRICS,
-                    cap: float = 4.0, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                    cap: float = 4.0) -> DataFrame:
     """Replace ai_score/ai_category by how far metrics stray from the service baseline.
 
     z = (value - mean) / stddev per metric, NULL for NULL or NaN values, missing
     baselines or stddev 0; m = largest |z| capped at ``cap`` (0 if none);
     ai_score = 0.1 + 0.2 m; labels by the 0.5/0.7 bands.  The baseline is pivoted
-    to one row per service and joined on service_name; it is broadcast only when
-    its row count is under ``max_broadcast_rows``, else joined by shuffle.
+    to one row per service and joined on service_name.
     """
     wide = (baseline.groupBy("service_name")
             .pivot("metric", list(metrics))
@@ -69,7 +67,6 @@ def baseline_scorer(df: DataFrame, baseline: DataFrame, metrics: tuple[str, ...]
         F.col("service_name").alias("_bl_service"),
         *[F.col(f"{m}_mean").alias(f"_bl_{m}_mean") for m in metrics],
         *[F.col(f"{m}_sd").alias(f"_bl_{m}_sd") for m in metrics])
-    renamed = broadcast_if_small(renamed, max_broadcast_rows)
     joined = df.join(renamed, df["service_name"] == renamed["_bl_service"], "left")
     zs = []
     for m in metrics:

@@ -10,7 +10,6 @@ from logtide.schema import DEFAULT_EVENT_TYPE_SELECTION, DEFAULT_SEVERITY_SELECT
 from logtide.sources import tiers
 from logtide.sources.sizing import run_dir
 from logtide.streaming.live import live_snapshot, read_snapshot
-from logtide.streaming.monitors import start_append
 from logtide.streaming.runner import available_now
 
 
@@ -47,8 +46,8 @@ def archive_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_tier_write_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream stored events into an archive partitioned by event date; read it back."""
     root = run_dir(spark, "stream-by-date")
-    dated = tiers.with_event_date(tiers.enriched(hot_stream(spark, tables_dir)))
-    q = start_append(tiers.spread_by(dated, tiers.DATE_PARTITIONS), f"{root}/archive", f"{root}/ckpt", available_now(), tiers.DATE_PARTITIONS)
+    q = tiers.write_cold_tier(hot_stream(spark, tables_dir), f"{root}/archive", checkpoint=f"{root}/ckpt",
+                              partition_by=tiers.DATE_PARTITIONS, trigger=available_now())
     q.awaitTermination()
     return tiers.read_cold_tier(spark, f"{root}/archive", extra_fields=(("event_date", "date"),))
 

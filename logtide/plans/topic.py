@@ -13,7 +13,7 @@ from logtide.schema import ENRICHED_COLUMNS
 from logtide.sources import topic as topic_io
 from logtide.sources.sizing import run_dir
 from logtide.streaming import monitors
-from logtide.streaming.dual_tier import run_dual_tier
+from logtide.streaming.dual_tier import resume_dual_tier, run_dual_tier
 from logtide.streaming.runner import available_now
 from logtide.sources.tiers import read_cold_tier
 
@@ -85,16 +85,11 @@ def topic_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("messages") - F.coalesce("_cold", F.lit(0))).alias("cold_lag"))
 
 
-def restart_resume(spark: SparkSession, tables_dir: str, sinks=("hot_tier", "cold_tier")) -> DataFrame:
-    """Messages each sink processes when it restarts from its saved progress."""
-    messages = codec.decode_events(topic_messages(spark, tables_dir), keep=["partition", "offset"])
-    progress = sink_offsets(spark, tables_dir)
-    out = None
-    for sink in sinks:
-        part = topic_io.resume_positions(messages, progress, sink).select(
-            F.lit(sink).alias("sink"), "partition", "offset", "event_id")
-        out = part if out is None else out.unionByName(part)
-    return out
+def restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart both sinks from their saved progress; the messages each of them then processed."""
+    root = run_dir(spark, "resume")
+    return resume_dual_tier(spark, stream_path(tables_dir, "topic_messages"), sink_offsets(spark, tables_dir),
+                            f"{root}/hot", f"{root}/cold", f"{root}/checkpoints", "parquet", available_now())
 
 
 def publish_events(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -110,7 +105,7 @@ def read_event_stream(spark: SparkSession, tables_dir: str, starting_offsets: st
     """Subscribe to the topic (a stand-in folder) and collect partition, offset, value."""
     out, ckpt = run_dir(spark, "event-stream"), run_dir(spark, "event-stream-ckpt")
     stream = topic_io.read_event_stream(spark, stream_path(tables_dir, "topic_messages"), starting_offsets=starting_offsets,
-                                        fmt="parquet")
+                                        fmt="parquet", checkpoint=ckpt)
     q = monitors.start_append(stream.select("partition", "offset", "value"), out, ckpt, available_now())
     q.awaitTermination()
     return spark.read.schema("partition int, offset long, value binary").parquet(out)

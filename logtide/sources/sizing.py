@@ -1,20 +1,10 @@
-"""Size checks before broadcasting, and the session's shared working folder."""
+"""The session's shared working folder."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows.
-
-    Counting runs the (small, aggregated) side once; beyond the bound the join
-    falls back to a shuffle join, with AQE free to split skewed partitions.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -2,13 +2,14 @@
 
 Hot tier.  In production an Elasticsearch index written through the
 elasticsearch-spark connector with ``es.mapping.id=event_id``, so a resent event
-replaces its earlier document.  The file-based stand-in is a Parquet table
-hash-partitioned by event id into ``id_bucket`` folders; a merge rewrites only
-the buckets a batch touches and keeps, per event id, the row with the greatest
-processing_time.  Rows without an id sit in their own bucket and are kept.
+replaces its earlier document.  The file-based stand-in adds each batch as a write
+of its own (see ``sources.writes``); readers take, per event id, the row with the
+greatest processing_time, and a rewrite now and then folds the batches together.
+Rows without an id are all kept.
 
 Cold tier.  Append-only Parquet partitioned by service_name then event_type
-(optionally event_date first), on any Hadoop path (``s3a://`` included).
+(optionally event_date first), on any Hadoop path (``s3a://`` included).  Streams,
+backfills and compaction can work on one archive at the same time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import json
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,7 @@ from pyspark.sql import types as T
 
 from logtide.functions.timebuckets import utc_date
 from logtide.schema import COLD_PARTITIONS, ENRICHED_COLUMNS, ENRICHED_SCHEMA
-
-HOT_BUCKETS = 64
-NULL_ID_BUCKET = -1
+from logtide.sources import writes
 
 
 def enriched(df: DataFrame) -> DataFrame:
@@ -33,18 +33,6 @@ def enriched(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENRICHED_SCHEMA.fields])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
 def _extended(*fields: tuple[str, str]) -> T.StructType:
     """The enriched schema plus extra fields (a new object; the shared one is left alone)."""
     kinds = {"int": T.IntegerType(), "date": T.DateType(), "string": T.StringType()}
@@ -54,21 +42,40 @@ def _extended(*fields: tuple[str, str]) -> T.StructType:
 def spread_by(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Cluster rows by the output partition columns before a partitioned write.
 
-    Batch input gets a ``rebalance`` hint: adaptive execution then gives each
-    output folder about one file, coalescing small groups and splitting a skewed
-    one (a busy service) over several tasks.  A micro-batch of a stream is
-    bounded by its trigger, so a plain hash repartition suffices there.
+    Adaptive execution then gives each output folder about one file, coalescing
+    small groups and splitting a skewed one (a busy service) over several tasks.
     """
-    if df.isStreaming:
-        return df.repartition(*columns)
     return df.hint("rebalance", *columns)
 
 
+POSITIONS_SCHEMA = "partition int, offset long, event_id string"
+
+
+def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], None], trigger: dict | None,
+           positions: str | None):
+    """Start a query that hands each micro-batch to ``write`` with an id that a retry repeats.
+
+    ``positions`` names a folder that records which messages the sink has processed.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        # Batch numbers start anew in every query, so the query's own id, kept in its checkpoint, goes with them.
+        query = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        write(batch, f"{query}-{batch_id}")
+        if positions:
+            writes.append(batch.select("partition", "offset", "event_id"), positions, write_id=f"{query}-{batch_id}")
+
+    writer = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def es_options(nodes: str, index: str, extra: dict[str, str] | None = None) -> dict[str, str]:
-    """Connector options for an Elasticsearch target given as 'host' or 'host:port' (port 9200)."""
+    """Connector options for an Elasticsearch target given as 'host' or 'host:port' (port 9200).
+
+    A document is replaced as a whole, so no value of an earlier copy survives a NULL.
+    """
     host, _, port = nodes.partition(":")
     opts = {"es.nodes": host, "es.port": port or "9200", "es.resource": index,
-            "es.mapping.id": "event_id", "es.write.operation": "upsert"}
+            "es.mapping.id": "event_id", "es.write.operation": "index"}
     opts.update(extra or {})
     return opts
 
@@ -81,19 +88,16 @@ def read_hot_tier(spark: SparkSession, source: str, query: str | None = None, fm
 
     A query matching nothing returns zero rows with the same schema.
     """
-    reader = spark.read.format(fmt).options(**(options or {}))
     if fmt == "parquet":
-        reader = reader.schema(ENRICHED_SCHEMA)
-    out = enriched(reader.load(source))
+        out = writes.read(spark, source, ENRICHED_SCHEMA)
+        if writes.has_appends(spark, source):
+            out = merge_latest(None, out)
+    else:
+        out = spark.read.format(fmt).options(**(options or {})).load(source)
+    out = enriched(out)
     return out.where(F.expr(query)) if query else out
 
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    bucket = F.when(F.col("event_id").isNull(), F.lit(NULL_ID_BUCKET)).otherwise(
-        F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int"))
-    return df.withColumn("id_bucket", bucket)
-
-
 def merge_latest(target: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Per non-NULL event_id the row with the greatest processing_time; on a tie the
     change-set row wins.  Rows with NULL event_id pass through from both sides."""
@@ -108,89 +112,89 @@ def merge_latest(target: DataFrame | None, changes: DataFrame) -> DataFrame:
     return latest.unionByName(enriched(both.where(F.col("event_id").isNull())))
 
 
-def upsert_hot_tier(spark: SparkSession, changes: DataFrame, target: str, buckets: int = HOT_BUCKETS,
-                    change_id: str | None = None, staging_root: str | None = None) -> None:
+def upsert_hot_tier(spark: SparkSession, changes: DataFrame, target: str, change_id: str | None = None) -> None:
     """Merge a change set into the file-based hot tier at ``target``, keyed by event_id.
 
-    Only the id buckets present in the change set are read and rewritten (the
-    list of touched buckets has at most ``buckets + 1`` entries).  The merge is
-    first written to a staging folder, then swapped in with a dynamic partition
-    overwrite, so the table is never read and overwritten by the same job.  When
-    ``change_id`` is given, a marker records the applied change set and a rerun
-    with the same id changes nothing.
+    The tier is rewritten in place and its readers switch over in one step.  With a
+    ``change_id``, a rerun of the same change set changes nothing.
     """
-    marker = f"{target}/_applied/{change_id}" if change_id else None
-    if marker and _exists(spark, marker):
-        return
-    changes = _with_bucket(enriched(changes), buckets)
-    existing = None
-    if _exists(spark, target):
-        touched = [r[0] for r in changes.select("id_bucket").distinct().collect()]
-        existing = (spark.read.schema(_extended(("id_bucket", "int"),)).parquet(target)
-                    .where(F.col("id_bucket").isin(touched)))
-    merged = _with_bucket(merge_latest(existing, changes.drop("id_bucket")), buckets)
-    staging = f"{staging_root or target + '/_staging'}/{uuid.uuid4().hex}"
-    spread_by(merged, ("id_bucket",)).write.mode("overwrite").partitionBy("id_bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("id_bucket").parquet(target))
-    fs, p = _fs(spark, staging)
-    fs.delete(p, True)
-    if marker:
-        fs.create(_fs(spark, marker)[1], True).close()
+    writes.rewrite(spark, target, ENRICHED_SCHEMA, lambda stored: merge_latest(stored, changes), write_id=change_id)
+
+
+def compact_hot_tier(spark: SparkSession, target: str) -> None:
+    """Fold the batches added so far into one row per event id, so that reads need no merge."""
+    writes.rewrite(spark, target, ENRICHED_SCHEMA, lambda stored: merge_latest(None, stored))
+
+
+def expire_hot_tier(spark: SparkSession, target: str, cutoff: dt.datetime) -> DataFrame:
+    """Drop the rows processed before ``cutoff``, so that the tier stays bounded.
+
+    Rows that a stream adds meanwhile stay.  Returns, per service, the rows dropped
+    and kept and the earliest processing time left.
+    """
+    before = read_hot_tier(spark, target)
+    merge = writes.has_appends(spark, target)
+    kept = F.col("processing_time") >= F.lit(cutoff)
+    writes.rewrite(spark, target, ENRICHED_SCHEMA,
+                   lambda stored: (merge_latest(None, stored) if merge else stored).where(kept))
+    return before.groupBy("service_name").agg(
+        F.count_if(~kept).alias("dropped"), F.count_if(kept).alias("kept"),
+        F.min(F.when(kept, F.col("processing_time"))).alias("oldest_kept"))
 
 
 def write_hot_tier(df: DataFrame, target: str, checkpoint: str | None = None, fmt: str = "parquet",
-                   options: dict[str, str] | None = None, trigger: dict | None = None):
+                   options: dict[str, str] | None = None, trigger: dict | None = None, write_id: str | None = None,
+                   positions: str | None = None):
     """Write enriched events to the hot tier, one document per event_id.
 
-    A streaming ``df`` starts a query (returned) that merges every micro-batch;
-    its batch id makes a retried batch a no-op.  A batch ``df`` is merged at once.
-    With ``fmt='es'`` the connector upserts by ``es.mapping.id`` (see es_options).
+    A streaming ``df`` starts a query (returned) that adds every micro-batch once,
+    retries included.  A batch ``df`` is added at once; give it a ``write_id`` to
+    make a rerun a no-op.  With ``fmt='es'`` the connector replaces documents by
+    ``es.mapping.id`` (see es_options); events without an id get one from the index.
     """
-    spark = df.sparkSession
-    if fmt == "parquet":
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            # Batch numbers start anew in every query, so the query's own id, kept in its checkpoint, goes with them.
-            query = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-            upsert_hot_tier(batch.sparkSession, batch, target, change_id=f"{query}-{batch_id}")
-    else:
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            enriched(batch).write.format(fmt).options(**(options or {})).mode("append").save()
+    def add(batch: DataFrame, batch_write: str | None) -> None:
+        rows = enriched(batch)
+        if fmt == "parquet":
+            writes.append(rows, target, write_id=batch_write)
+            return
+        unkeyed = {k: v for k, v in (options or {}).items() if k != "es.mapping.id"}
+        for part, part_options in ((rows.where("event_id IS NOT NULL"), options or {}),
+                                   (rows.where("event_id IS NULL"), unkeyed)):
+            part.write.format(fmt).options(**part_options).mode("append").save()
+
     if df.isStreaming:
-        writer = df.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start()
-    if fmt == "parquet":
-        upsert_hot_tier(spark, df, target)
-    else:
-        merge(df, 0)
+        return _start(df, checkpoint, add, trigger, positions)
+    add(df, write_id)
     return None
 
 
 # ---------------------------------------------------------------- cold tier
 
 def write_cold_tier(df: DataFrame, path: str, checkpoint: str | None = None,
-                    partition_by: tuple[str, ...] = COLD_PARTITIONS, trigger: dict | None = None):
+                    partition_by: tuple[str, ...] = COLD_PARTITIONS, trigger: dict | None = None,
+                    positions: str | None = None):
     """Append every enriched event to partitioned Parquet.
 
-    Streaming input starts an append query whose checkpoint makes a rerun over
-    the same input add nothing; batch input is appended at once.  Rows are
-    clustered by the partition columns first (see ``spread_by``), so each
-    partition folder receives few files.
+    Streaming input starts a query whose micro-batches are each added once, also
+    after a retry or restart; batch input is appended at once.  Rows are clustered
+    by the partition columns first (see ``spread_by``), so each partition folder
+    receives few files.
     """
-    out = enriched(df) if not set(partition_by) - set(ENRICHED_COLUMNS) else df
-    out = spread_by(out, tuple(partition_by))
+    def add(batch: DataFrame, write_id: str | None) -> None:
+        out = with_event_date(enriched(batch)) if "event_date" in partition_by else enriched(batch)
+        writes.append(spread_by(out, partition_by), path, partition_by, write_id)
+
     if df.isStreaming:
-        writer = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-                  .partitionBy(*partition_by).outputMode("append"))
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start(path)
-    out.write.mode("append").partitionBy(*partition_by).parquet(path)
+        return _start(df, checkpoint, add, trigger, positions)
+    add(df, None)
     return None
 
 
+def read_positions(spark: SparkSession, positions: str) -> DataFrame:
+    """Partition, offset and event id of every message that a sink recorded under ``positions``."""
+    return writes.read(spark, positions, T.StructType.fromDDL(POSITIONS_SCHEMA))
+
+
 def read_cold_tier(spark: SparkSession, path: str, start: dt.datetime | None = None,
                    end: dt.datetime | None = None, extra_fields: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     """The archive in enriched column order, optionally a half-open time range.
@@ -201,7 +205,7 @@ def read_cold_tier(spark: SparkSession, path: str, start: dt.datetime | None = N
     too.  Rows with NULL timestamp are kept only when no bound is given.
     """
     schema = _extended(*extra_fields)
-    df = spark.read.schema(schema).parquet(path)
+    df = writes.read(spark, path, schema)
     dated = "event_date" in schema.fieldNames()
     if start is not None:
         df = df.where(F.col("timestamp") >= F.lit(start))
@@ -225,84 +229,49 @@ DATE_PARTITIONS = ("event_date",) + COLD_PARTITIONS
 
 def archive_by_date(df: DataFrame, path: str) -> None:
     """Write events partitioned by event_date, service_name, event_type."""
-    dated = with_event_date(enriched(df))
-    spread_by(dated, DATE_PARTITIONS).write.mode("append").partitionBy(*DATE_PARTITIONS).parquet(path)
+    write_cold_tier(df, path, partition_by=DATE_PARTITIONS)
 
 
 def compact_cold_tier(spark: SparkSession, path: str, partition_by: tuple[str, ...] = COLD_PARTITIONS,
-                      rows_per_file: int = 5_000_000, staging_root: str | None = None) -> int:
-    """Rewrite each partition of the archive into few large files; rows unchanged.
-
-    The compacted copy is written to a staging folder, one task group per
-    partition value and at most ``rows_per_file`` rows per file, then each
-    partition folder is swapped for its compacted version by two renames (the
-    old folder is moved aside first and deleted afterwards).  Returns the number
-    of partitions swapped.
+                      rows_per_file: int = 5_000_000, whole: bool = False) -> None:
+    """Rewrite the archive's many small files into few large ones per partition; rows unchanged.
+
+    Only what was added since the last compaction is rewritten, unless ``whole`` is
+    set.  Readers see either the old files or the new ones, and rows that are
+    appended meanwhile stay.
     """
-    schema = ENRICHED_SCHEMA
-    df = spark.read.schema(schema).parquet(path)
-    staging = f"{staging_root or path.rstrip('/') + '/_compaction'}/{uuid.uuid4().hex}"
-    (spread_by(df, tuple(partition_by)).write.option("maxRecordsPerFile", rows_per_file)
-     .partitionBy(*partition_by).parquet(f"{staging}/new"))
-    fs, root = _fs(spark, path)
-    new_root = _fs(spark, f"{staging}/new")[1]
-    old_root = _fs(spark, f"{staging}/old")[1]
-    fs.mkdirs(old_root)
-    swapped = 0
-    for rel in _partition_dirs(fs, new_root, len(partition_by)):
-        live = spark._jvm.org.apache.hadoop.fs.Path(root, rel)
-        aside = spark._jvm.org.apache.hadoop.fs.Path(old_root, rel)
-        fs.mkdirs(aside.getParent())
-        if fs.exists(live):
-            fs.rename(live, aside)
-        fs.mkdirs(live.getParent())
-        fs.rename(spark._jvm.org.apache.hadoop.fs.Path(new_root, rel), live)
-        swapped += 1
-    fs.delete(_fs(spark, staging)[1], True)
-    return swapped
-
-
-def _partition_dirs(fs, root, depth: int, prefix: str = "") -> list[str]:
-    """Relative leaf partition folders (``a=x/b=y``) below ``root``."""
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not st.isDirectory() or name.startswith("_") or name.startswith("."):
-            continue
-        rel = f"{prefix}{name}"
-        out.extend([rel] if depth == 1 else _partition_dirs(fs, st.getPath(), depth - 1, rel + "/"))
-    return out
+    schema = _extended(("event_date", "date")) if "event_date" in partition_by else ENRICHED_SCHEMA
+    writes.rewrite(spark, path, schema, lambda rows: spread_by(rows, partition_by), partition_by,
+                   rows_per_file=rows_per_file, appended_only=not whole)
 
 
 def backfill_cold_tier(spark: SparkSession, messages: DataFrame, archive_path: str,
-                       start: dt.datetime, end: dt.datetime, now=None,
-                       staging_root: str | None = None, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+                       start: dt.datetime, end: dt.datetime, now=None) -> DataFrame:
     """Append to the archive the events of a broker-time window that it lacks.
 
     ``messages`` is the topic as a batch table.  Window messages are enriched and
     scored by the default rule; among those sharing an event_id the smallest
     (partition, offset) is kept; ids already in the archive and NULL ids are
-    skipped.  The archive is probed with a broadcast of the window's ids (its size
-    is checked), so only its event_id column is scanned and it is not shuffled.
-    The rows are staged first and then appended, so a rerun appends nothing.
-    Returns the appended rows.
+    skipped, so a rerun appends nothing.  The window's events are stored first and
+    the appended rows after them, so each is computed once.  Returns the appended rows.
     """
     from logtide.operators.enrich import enrich_payloads
-    from logtide.sources.sizing import broadcast_if_small
 
     window = messages.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
     events = enrich_payloads(window, now=now, keep=("partition", "offset")).where(F.col("event_id").isNotNull())
     first = (events.groupBy("event_id")
              .agg(F.min_by(F.struct(*ENRICHED_COLUMNS), F.struct("partition", "offset")).alias("_r"))
              .select("_r.*"))
-    ids = broadcast_if_small(first.select("event_id"), max_broadcast_rows)
-    if _exists(spark, archive_path):
-        present = read_cold_tier(spark, archive_path).select("event_id").join(ids, "event_id", "left_semi")
-        missing = first.join(present.distinct(), "event_id", "left_anti")
-    else:
-        missing = first
-    staged = f"{staging_root or archive_path.rstrip('/') + '/_backfill'}/{uuid.uuid4().hex}"
-    enriched(missing).write.parquet(staged)
-    rows = spark.read.schema(ENRICHED_SCHEMA).parquet(staged)
-    write_cold_tier(rows, archive_path)
-    return rows
+    staged = f"{archive_path.rstrip('/')}/_backfill/{uuid.uuid4().hex}"
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        enriched(df).write.parquet(f"{staged}/{name}")
+        return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{staged}/{name}")
+
+    archived = writes.exists(spark, archive_path)
+    missing = stored(first, "window")
+    if archived:
+        present = read_cold_tier(spark, archive_path).join(missing.select("event_id"), "event_id", "left_semi")
+        missing = stored(missing.join(present.select("event_id"), "event_id", "left_anti"), "missing")
+    write_cold_tier(missing, archive_path)
+    return missing

@@ -15,15 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators.selection import filter_events, latest_events
 from logtide.schema import DASHBOARD_ROWS, ENRICHED_SCHEMA
-
-
-def _fs(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+from logtide.sources.writes import file_system
 
 
 def _snapshot_ids(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
     ids = []
@@ -49,13 +45,15 @@ def live_snapshot(events: DataFrame, snapshot_root: str, checkpoint: str,
     """Start a query keeping the top ``n`` matching events current under ``snapshot_root``.
 
     The refresh interval (5 to 60 s) is the processing-time trigger; it does not
-    change the final snapshot.  Older snapshots beyond the newest ``keep`` are
-    removed by the query that wrote them.
+    change the final snapshot.  Of the snapshots written since this start, those
+    beyond the newest ``keep`` are removed.
     """
     if not 5 <= refresh_seconds <= 60:
         raise ValueError("refresh_seconds must be between 5 and 60")
     severities, services, event_types = list(severities), list(services), list(event_types)
 
+    written: list[int] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         top = latest_events(filter_events(batch, severities, services, event_types), n, rank_col=None)
@@ -63,8 +61,9 @@ def live_snapshot(events: DataFrame, snapshot_root: str, checkpoint: str,
         merged = top if prev is None else latest_events(top.unionByName(prev), n, rank_col=None)
         merged.select(*ENRICHED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             f"{snapshot_root}/batch={batch_id}")
-        for old in _snapshot_ids(spark, snapshot_root)[:-keep]:
-            fs, p = _fs(spark, f"{snapshot_root}/batch={old}")
+        written.append(batch_id)
+        while len(written) > keep:
+            fs, p = file_system(spark, f"{snapshot_root}/batch={written.pop(0)}")
             fs.delete(p, True)
 
     writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

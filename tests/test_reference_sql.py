@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from logtide.plans import archive, dashboard, topic
+from logtide.plans import archive, dashboard, insights, topic
 from tests.helpers import assert_same_rows
 
 TABLES = ("hot_events", "archive_events", "topic_messages", "log_lines", "sink_offsets")
@@ -61,6 +61,11 @@ CASES = {
     "tier_reconciliation": (archive.tier_reconciliation, archive.TIER_RECONCILIATION_SQL),
     "baseline_score_events": (archive.baseline_score_events, archive.BASELINE_SCORE_EVENTS_SQL),
     "topic_partition_progress": (topic.topic_partition_progress, topic.TOPIC_PARTITION_PROGRESS_SQL),
+    "service_health_score": (insights.service_health_score, insights.SERVICE_HEALTH_SCORE_SQL),
+    "silent_services": (insights.silent_services, insights.SILENT_SERVICES_SQL),
+    "new_error_messages": (insights.new_error_messages, insights.NEW_ERROR_MESSAGES_SQL),
+    "co_failing_services": (insights.co_failing_services, insights.CO_FAILING_SERVICES_SQL),
+    "incident_timeline": (insights.incident_timeline, insights.INCIDENT_TIMELINE_SQL),
 }
 
 
