@@ -184,6 +184,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, vec_id: str =
         rows = rows.sort_values("id", kind="stable")
         ids, data = rows["id"].to_numpy(), np.array(rows["v"].tolist(), float)
         asked_ids, asked = visits["id"].to_numpy(), np.array(visits["v"].tolist(), float)
+        # Equal vectors are multiplied once, so that rounding cannot tell copies apart.
+        kinds = pd.factorize(np.array([v.tobytes() for v in data], object))[0]
         by_leaf = rows.groupby("leaf").indices
         opened = visits["leaf"].explode().astype(int)
         places = pd.Series(np.repeat(np.arange(len(visits)), visits["leaf"].map(len)), opened.to_numpy())
@@ -193,16 +195,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, vec_id: str =
             if r is None:
                 continue
             r, q = np.sort(r), q.to_numpy()
+            _, first, column = np.unique(kinds[r], return_index=True, return_inverse=True)
             for start in range(0, len(q), max(1, 4_000_000 // len(r))):
                 qs = q[start: start + max(1, 4_000_000 // len(r))]
-                # Score and place in one integer: rows of equal score keep the order of their ids.
-                scores = np.rint(asked[qs] @ data[r].T / shared.value.longest**2 * 2.0**38).astype(np.int64)
-                scores -= (2**40) * (asked_ids[qs][:, None] == ids[r][None, :])
-                keys = (scores << 20) - np.arange(len(r))
+                scores = (asked[qs] @ data[r[first]].T)[:, column]
+                scores[asked_ids[qs][:, None] == ids[r][None, :]] = -np.inf
+                # All rows above the last place, then as many of those level with it as fit, by smaller id.
                 keep = min(top, len(r))
-                picked = np.argpartition(-keys, keep - 1, axis=1)[:, :keep]
-                best_q.append(np.repeat(qs, keep))
-                best_r.append(r[picked].ravel())
+                last = np.partition(scores, len(r) - keep, axis=1)[:, len(r) - keep, None]
+                above, level = scores > last, scores == last
+                room = keep - above.sum(axis=1, keepdims=True)
+                place, picked = np.nonzero(above | (level & (np.cumsum(level, axis=1, dtype=np.int32) <= room)))
+                best_q.append(qs[place])
+                best_r.append(r[picked])
         if not best_q:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         q, r = np.concatenate(best_q), np.concatenate(best_r)

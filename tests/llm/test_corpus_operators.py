@@ -147,6 +147,22 @@ def test_neighbours_recall(spark):
     assert len(found) == 75 and hits / (75 * 20) >= 0.9
 
 
+def test_one_long_vector_hides_no_neighbours(spark):
+    vectors = np.random.default_rng(6).standard_normal((1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[700] *= 1e6
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(set)
+    for r in neighbours.nearest(frame, frame.where("vec_id % 20 = 1")).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(1, 1500, 20):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-scores)[:20].tolist()))
+    assert hits / (75 * 20) >= 0.9
+
+
 def test_packing_places_every_token_once(spark):
     sizes = [None, 0, 1, 20_000, 8192, *[random.Random(i).randint(1, 3000) for i in range(500)]]
     packed = packing.pack_documents(spark.createDataFrame(list(enumerate(sizes)), "doc_id long, n_tokens long")).toPandas()
