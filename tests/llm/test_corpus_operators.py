@@ -183,6 +183,21 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
                      "a/b/c/d/y.py": ("CC-BY-NC-4.0", "a/b/c"), "a/z.py": ("Apache-2.0", "own"), "q/w.py": (None, None), None: (None, None)}
 
 
+def test_licences_in_wrapped_long_and_whole_texts(spark):
+    prose = " ".join(words(8, 200))
+    header = ("/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as"
+              " published by\n * the Free Software Foundation, either version {} of the License, or\n * (at your option) any later version. */\ncode")
+    files = {f"{k}/LICENSE": (k, f"Copyright (c) 2020 Somebody\n\n{t}") for k, t in licenses.TEXTS.items()}
+    files |= {f"{k}/one_line": (k, " ".join(t.split())) for k, t in licenses.TEXTS.items()}
+    files |= {"h2.c": ("GPL-2.0", header.format(2)), "h3.c": ("GPL-3.0", header.format(3)),
+              "inside.txt": ("Apache-2.0", f"{prose} Licensed under the Apache License, Version 2.0 {prose}"),
+              "wrapped.txt": ("MPL-2.0", f"{prose}\nThis Source Code Form is subject to the terms\nof the Mozilla Public License, v. 2.0\n{prose}"),
+              "free.py": ("Unlicense", f"# This is free and unencumbered software released into the public\n# domain\n{prose}"),
+              "prose.txt": (None, f"{prose} permission {prose}")}
+    frame = spark.createDataFrame([(p, t) for p, (_, t) in files.items()], "path string, text string")
+    assert {r.path: r.licence for r in licenses.scan_licences(frame).collect()} == {p: k for p, (k, _) in files.items()}
+
+
 def test_empty_tables(empty, spark):
     path = jobs.word_vocabulary_path()
     none = spark.createDataFrame([], "doc_id long, toxic int")
