@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import bpe_codec, fingerprints, jaccard_join, neighbours, packing, run_length_dedup, substring_dedup, token_counts, toxicity
+from logtide.llm import (bpe_codec, collocations, fingerprints, jaccard_join, main_text, manifest, neighbours, packing, run_length_dedup,
+                         substring_dedup, token_counts, toxicity)
 
 #: Rows per Arrow batch.  Texts are long, and a Python worker holds a whole batch of them.
 BATCH_ROWS = 2000
@@ -84,3 +86,34 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packs all documents into training sequences of 1,024 to 8,192 tokens."""
     counted = token_counts.with_token_counts(table(spark, tables_dir, "documents").select("doc_id", "text"), word_vocabulary_path())
     return packing.pack_documents(counted)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds a manifest of all documents, one tree per source, and proves every row against it.
+
+    One row in five, by a checksum of its id, is checked with its text in lower case, which the proof must reject
+    unless the text had no capitals.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    rows = table(spark, tables_dir, "documents").select(
+        "doc_id", "source", manifest.row_digest(columns).alias("digest"), F.when(changed, manifest.row_digest(columns, text=lowered)).alias("claimed"))
+    built = manifest.build_manifest(rows, shared_folder(spark), "source", ["doc_id"], "digest")
+    return manifest.prove_rows(built, "claimed").drop("source", "digest", "claimed")
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracts the article of every web page, without menus, adverts and other parts around it."""
+    pages = main_text.with_main_text(table(spark, tables_dir, "pages").select("page_id", "url", "html"), into="text")
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases, with exact counts over all documents."""
+    return collocations.mine_phrases(table(spark, tables_dir, "documents"), shared_folder(spark))
