@@ -13,7 +13,16 @@ from logtide.schema import WIRE_FIELDS
 # NULL and leaves the others intact.
 _DETAILS_SCHEMA = T.MapType(T.StringType(), T.StringType())
 _WIRE_SCHEMA = T.StructType([T.StructField(f, _DETAILS_SCHEMA if f == "details" else T.StringType()) for f in WIRE_FIELDS])
-_ID_SCHEMA = T.StructType([T.StructField("event_id", T.StringType())])
+_KINDS_SCHEMA = "ARRAY<STRUCT<event_id: VARIANT, timestamp: VARIANT, details: STRING>>"
+_OBJECTS_SCHEMA = "ARRAY<STRUCT<details: MAP<STRING, STRING>>>"
+
+# The parser writes numbers anew, 1e3 as 1000.0.  To keep them as sent, each number of a payload becomes a string
+# that starts with this character, which Unicode reserves for use inside programs.
+_MARK = "\uFDD0"
+# A number outside strings that is no key, after anything but numbers.  Anything that is no JSON number stays
+# as it is and fails to parse.
+_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?![0-9.eE+-]|\s*+:))')
 
 
 def encode_events(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -32,15 +41,20 @@ def payload_text(value: Column) -> Column:
     return F.when(value.isNotNull() & (F.length(value) > 0) & F.is_valid_utf8(text), text)
 
 
-def single_object(text: Column, schema: T.StructType) -> Column:
-    """The text parsed by ``schema`` if it is exactly one JSON object, else NULL.
+def parse_objects(text: Column, schema: T.DataType | str) -> Column:
+    """The JSON objects in the text as an array; one element if the text is exactly one object, NULL if it is no object.
 
     The parser by itself stops after the first value.  Inside brackets it reads to
     the end, so text after the object makes the array invalid or longer.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    one = F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), parsed)
-    return F.when(F.size(one) == 1, F.element_at(one, 1))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), parsed)
+
+
+def _as_sent(value: Column) -> Column:
+    """A parsed value with its marked numbers, nested ones included, as they stood in the payload."""
+    nested = F.regexp_replace(value, f'"{_MARK}([-+.0-9eE]+)"', "$1")
+    return F.when(F.contains(value, F.lit(_MARK)), F.regexp_replace(nested, f"^{_MARK}(?=-?[0-9])", "")).otherwise(value)
 
 
 def decode_events(df: DataFrame, column: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -48,19 +62,24 @@ def decode_events(df: DataFrame, column: str = "value", keep: list[str] | None =
 
     A NULL, empty, non-UTF-8 or non-JSON payload gives seven NULL fields.  Keys
     other than the seven are ignored; missing keys and JSON nulls become NULL.
-    ``details`` maps keys to text (numbers and nested values as JSON text) and is
-    NULL when missing or not an object, the other fields still decoding.
+    ``details`` maps keys to text (numbers as sent, nested values as JSON text) and is
+    NULL when missing or not an object, the other fields still decoding.  Of a
+    repeated key the last value counts.
     """
     keep = list(df.columns) if keep is None else keep
-    # The payload is parsed once into a struct column; the fields are read from
+    # The payload is parsed once into an array column; the fields are read from
     # that column in a second projection (the optimizer keeps the two apart,
     # rather than inlining the parse into every field).
-    parsed = df.select(*[F.col(c) for c in keep],
-                       single_object(payload_text(F.col(column)), _WIRE_SCHEMA).alias("_wire"))
+    marked = F.regexp_replace(payload_text(F.col(column)), _NUMBER, f'$1"{_MARK}$2"')
+    parsed = df.select(*[F.col(c) for c in keep], parse_objects(marked, T.ArrayType(_WIRE_SCHEMA)).alias("_wire"))
+
+    def field(name: str) -> Column:
+        return F.when(F.size("_wire") == 1, F.col("_wire")[0][name])
+
     return parsed.select(
         *[F.col(c) for c in keep],
-        *[F.col(f"_wire.{f}").alias(f) for f in WIRE_FIELDS if f != "details"],
-        F.col("_wire.details").alias("details"),
+        *[_as_sent(field(f)).alias(f) for f in WIRE_FIELDS if f != "details"],
+        F.transform_values(field("details"), lambda _, v: _as_sent(v)).alias("details"),
     )
 
 
@@ -73,25 +92,17 @@ def quarantine_reasons(df: DataFrame, column: str = "value") -> DataFrame:
     neither null nor an object).
     """
     value = F.col(column)
-    # Parse once into a variant column, then read the kinds of its parts from it.
-    parsed = df.select("*", payload_text(value).alias("_text")).withColumn("_v", F.try_parse_json("_text"))
-    v = F.col("_v")
-    kinds = parsed.select(
-        "*", F.schema_of_variant(v).alias("_kind"),
-        F.schema_of_variant(F.try_variant_get(v, "$.event_id", "variant")).alias("_id_kind"),
-        F.try_variant_get(v, "$.timestamp", "string").alias("_ts_text"),
-        F.schema_of_variant(F.try_variant_get(v, "$.timestamp", "variant")).alias("_ts_kind"),
-        F.schema_of_variant(F.try_variant_get(v, "$.details", "variant")).alias("_details_kind"))
-    details_kind = F.col("_details_kind")
+    # Variants tell the kinds of the two fields; details is parsed as text and as an object.
+    text = df.select("*", payload_text(value).alias("_text"))
+    parsed = text.select("*", parse_objects(F.col("_text"), _KINDS_SCHEMA).alias("_kinds"), parse_objects(F.col("_text"), _OBJECTS_SCHEMA).alias("_objects"))
+    first = F.col("_kinds")[0]
+    is_text = {f: F.coalesce(F.schema_of_variant(first[f]), F.lit("")) == F.lit("STRING") for f in ("event_id", "timestamp")}
     reason = (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-              .when(single_object(F.col("_text"), _ID_SCHEMA).isNull() | v.isNull() | ~F.startswith(F.col("_kind"), F.lit("OBJECT")),
-                    F.lit("not_json"))
-              .when(F.coalesce(F.col("_id_kind"), F.lit("")) != F.lit("STRING"), F.lit("no_event_id"))
-              .when((F.coalesce(F.col("_ts_kind"), F.lit("")) != F.lit("STRING"))
-                    | parse_event_time(F.col("_ts_text")).isNull(), F.lit("bad_timestamp"))
-              .when(details_kind.isNotNull() & (details_kind != F.lit("VOID"))
-                    & ~F.startswith(details_kind, F.lit("OBJECT")), F.lit("bad_details")))
-    return kinds.select(*df.columns, reason.alias("reason"))
+              .when(F.coalesce(F.size("_objects"), F.lit(-1)) != 1, F.lit("not_json"))
+              .when(~is_text["event_id"], F.lit("no_event_id"))
+              .when(~is_text["timestamp"] | parse_event_time(F.try_variant_get(first["timestamp"], "$", "string")).isNull(), F.lit("bad_timestamp"))
+              .when(first["details"].isNotNull() & F.col("_objects")[0]["details"].isNull(), F.lit("bad_details")))
+    return parsed.select(*df.columns, reason.alias("reason"))
 
 
 def split_payloads(df: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:

@@ -333,3 +333,32 @@ def test_text_after_the_object_is_quarantined(spark):
     good = '{"event_id":"a","timestamp":"2026-10-01 00:00:00"}'
     rows = spark.createDataFrame([(1, bytearray(good.encode())), (2, bytearray((good + " more").encode()))], "i int, value binary")
     assert {r.i: r.reason for r in codec.quarantine_reasons(rows).collect()} == {1: None, 2: "not_json"}
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up payload; strings hold text that looks like numbers and like JSON.
+    payload = (r'{"event_id":"a 1.0","timestamp":12,"message":"x: 1e3, \"y\": [2.50]","details":{"a":12345678.9,"b":1e3,"c":1.10,'
+               r'"d":-0.0E+2,"e":123456789012345678901234567890,"f":{"g":[1.10,2e5,"3.0"]},"h":"1.10","i":true,"i":false}}')
+    row = spark.createDataFrame([(bytearray(payload.encode()),)], "value binary")
+    got = codec.decode_events(row).first()
+    assert (got.event_id, got.timestamp, got.message) == ("a 1.0", "12", 'x: 1e3, "y": [2.50]')
+    assert got.details == {"a": "12345678.9", "b": "1e3", "c": "1.10", "d": "-0.0E+2", "e": "123456789012345678901234567890",
+                           "f": '{"g":[1.10,2e5,"3.0"]}', "h": "1.10", "i": "false"}
+
+
+def test_malformed_numbers_and_repeated_keys(spark):
+    # Made-up payloads, the first four malformed on purpose.
+    stamp = '"timestamp":"2026-10-01 00:00:00"'
+    cases = {'{"event_id":"a","x":01}': "not_json", '{"event_id":"a","x":1.}': "not_json", '{"event_id":"a",1:2}': "not_json",
+             '{"event_id":"a","x":--1}': "not_json", f'{{"event_id":"a","event_id":"b",{stamp},"details":{{"k":1,"k":2}}}}': None}
+    rows = spark.createDataFrame([(t, bytearray(t.encode())) for t in cases], "text string, value binary")
+    assert {r.text: r.reason for r in codec.quarantine_reasons(rows).collect()} == cases
+    assert {r.event_id for r in codec.decode_events(rows).collect()} == {None, "b"}
+
+
+def test_long_payloads_decode(spark):
+    # Made-up payloads: one very long string, one with very many keys.
+    many = "{" + ",".join(f'"k{i}":"v"' for i in range(50_000)) + ',"event_id":"many"}'
+    long = '{"message":"' + r'a \"1\" 2 ' * 200_000 + '","event_id":"long","details":{"n":7}}'
+    rows = spark.createDataFrame([(bytearray(t.encode()),) for t in (many, long)], "value binary")
+    assert {r.event_id for r in codec.decode_events(rows).collect()} == {"many", "long"}
