@@ -12,7 +12,7 @@ from logtide.plans.tables import archive_events, sink_offsets, stream_path, topi
 from logtide.schema import ENRICHED_COLUMNS
 from logtide.sources import topic as topic_io
 from logtide.sources.sizing import run_dir
-from logtide.streaming import monitors
+from logtide.streaming import dedupe, monitors
 from logtide.streaming.dual_tier import resume_dual_tier, run_dual_tier
 from logtide.streaming.runner import available_now
 from logtide.sources.tiers import read_cold_tier
@@ -151,12 +151,13 @@ def stream_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedupe_events(spark: SparkSession, tables_dir: str, within_minutes: int = 60) -> DataFrame:
-    """The topic stream without resent copies."""
+    """The topic stream without resent copies, by the final decision on each message."""
     root = run_dir(spark, "dedupe")
-    q = monitors.start_dedupe(topic_stream(spark, tables_dir), f"{root}/kept", f"{root}/state", f"{root}/ckpt",
-                              within_minutes, trigger=available_now())
-    q.awaitTermination()
-    return spark.read.schema(monitors.DEDUPE_OUT).parquet(f"{root}/kept").select("partition", "offset", "event_id")
+    partitions = [r.partition for r in topic_messages(spark, tables_dir).select("partition").distinct().orderBy("partition").collect()]
+    streams = [topic_stream(spark, tables_dir).where(F.col("partition") == p) for p in partitions]
+    if streams:
+        dedupe.start_dedupe(streams, f"{root}/decisions", f"{root}/ckpt", within_minutes, trigger=available_now()).awaitTermination()
+    return dedupe.read_kept(spark, f"{root}/decisions") if streams else spark.createDataFrame([], "partition int, offset long, event_id string")
 
 
 def baseline_stream_scores(spark: SparkSession, tables_dir: str, cutoff=utc(2026, 10, 15)) -> DataFrame:

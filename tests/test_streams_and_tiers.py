@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from logtide.operators import aggregates, codec, dedupe, enrich, scoring
 from logtide.plans import dashboard, tiers, topic
 from logtide.plans.tables import archive_events, hot_events, topic_messages
 from logtide.schema import ENRICHED_COLUMNS
+from logtide.streaming import dedupe as stream_dedupe
 from logtide.streaming import monitors
 from tests.helpers import assert_same_rows
 
@@ -64,7 +66,7 @@ def test_stream_events_per_minute_equals_batch(spark, sf001):
 def test_stream_dedupe_equals_batch_rule(spark, sf001):
     msgs = topic_messages(spark, sf001).select("partition", "offset", F.col("timestamp").alias("_broker_ts"), "value")
     decoded = codec.decode_events(msgs, keep=["partition", "offset", "_broker_ts"])
-    batch = monitors.batch_dedupe(decoded)
+    batch = stream_dedupe.batch_dedupe(decoded)
     assert_same_rows(topic.stream_dedupe_events(spark, sf001).collect(), batch.collect(), "dedupe")
 
 
@@ -126,20 +128,47 @@ def _split_into_files(df, folder, parts, order_col):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/part{i}")
 
 
-def test_dedupe_state_carries_across_batches(spark, sf001, tmp_path):
+def _dedupe_waves(spark, folder, waves, schema):
+    """Land each wave of messages as a file and run the query to its end after it; the checkpoint carries over."""
+    partitions = sorted({r.partition for wave in waves for r in wave.select("partition").distinct().collect()})
+    states = []
+    for i, wave in enumerate(waves):
+        wave.coalesce(1).write.parquet(f"{folder}/topic/wave{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{folder}/topic")
+        query = stream_dedupe.start_dedupe([stream.where(F.col("partition") == p) for p in partitions], f"{folder}/out", f"{folder}/ckpt",
+                                           trigger={"availableNow": True})
+        query.awaitTermination()
+        states.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    return stream_dedupe.read_kept(spark, f"{folder}/out"), states
+
+
+def test_dedupe_over_waves_and_restarts(spark, sf001, tmp_path):
     from logtide.schema import TOPIC_SCHEMA
-    folder = str(tmp_path / "topic")
-    _split_into_files(topic_messages(spark, sf001), folder, 4, "timestamp")
-    stream = (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(folder))
-    q = monitors.start_dedupe(stream, str(tmp_path / "kept"), str(tmp_path / "state"), str(tmp_path / "ckpt"),
-                              trigger={"availableNow": True})
-    q.awaitTermination()
-    got = spark.read.schema(monitors.DEDUPE_OUT).parquet(str(tmp_path / "kept")).select("partition", "offset",
-                                                                                       "event_id")
-    msgs = topic_messages(spark, sf001).select("partition", "offset", F.col("timestamp").alias("_broker_ts"), "value")
-    batch = monitors.batch_dedupe(codec.decode_events(msgs, keep=["partition", "offset", "_broker_ts"]))
-    assert_same_rows(got.collect(), batch.collect(), "dedupe over 4 batches")
+    messages = topic_messages(spark, sf001)
+    # Partitions run apart: half of them bring all their messages first.
+    waves = [messages.where("partition % 2 = 0"), messages.where("partition % 2 = 1")]
+    got, _ = _dedupe_waves(spark, str(tmp_path), waves, TOPIC_SCHEMA)
+    renamed = messages.select("partition", "offset", F.col("timestamp").alias("_broker_ts"), "value")
+    batch = stream_dedupe.batch_dedupe(codec.decode_events(renamed, keep=["partition", "offset", "_broker_ts"]))
+    assert_same_rows(got.collect(), batch.collect(), "dedupe over two waves")
+
+
+def test_an_earlier_copy_from_a_slow_partition_takes_back_the_later_one(spark, tmp_path):
+    from logtide.schema import TOPIC_SCHEMA
+
+    def wave(*rows):
+        """Made-up messages: partition, offset, broker time, event id."""
+        made = [(None, None if e is None else bytearray(f'{{"event_id":"{e}"}}'.encode()), "monitoring_logs", p, o, dt.datetime.fromisoformat(f"2026-10-01 {t}+00:00"), 1)
+                for p, o, t, e in rows]
+        return spark.createDataFrame(made, TOPIC_SCHEMA)
+
+    waves = [wave((0, 0, "12:30:00", "a"), (0, 1, "12:31:00", None), (0, 2, "15:00:00", "b")),
+             wave((1, 0, "12:00:00", "a"), (1, 1, "12:05:00", "c"), (1, 2, "13:05:00", "c"), (1, 3, "14:05:01", "c")),
+             wave((0, 3, "20:00:00", "d"), (1, 4, "20:00:00", "e")),
+             wave((0, 4, "20:00:00", "d"), (1, 5, "20:30:00", "a"))]
+    got, states = _dedupe_waves(spark, str(tmp_path), waves, TOPIC_SCHEMA)
+    assert {(r.partition, r.offset) for r in got.collect()} == {(1, 0), (0, 1), (0, 2), (1, 1), (1, 3), (0, 3), (1, 4), (1, 5)}
+    assert states[0] >= 2 and states[2] <= 2  # a, b and c are released once both partitions are an hour past them
 
 
 def test_live_snapshot_over_out_of_order_batches(spark, sf001, tmp_path):
