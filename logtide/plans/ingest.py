@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators import codec, parse
 from logtide.schema import DEFAULT_TOPIC
-from logtide.sources.logs import read_log_lines
+from logtide.sources.logs import follow_log_files, read_log_lines
 from logtide.sources.topic import publish_events
 
 STREAM_COLUMNS = ["file_path", "event_type", "timestamp_text", "severity", "service_name", "message", "raw_log"]
@@ -42,15 +42,15 @@ def publish_log_events(spark: SparkSession, folder: str, target: str, ingest_tim
 
 
 def stream_log_files(spark: SparkSession, folder: str, output: str, checkpoint: str, ingest_time,
-                     trigger: dict | None = None, max_files_per_trigger: int | None = None):
+                     trigger: dict | None = None, max_files_per_trigger: int = 1000):
     """Start a query parsing log files as they land in ``folder``, each file once.
 
-    Parsed events are appended to Parquet at ``output``; the checkpoint records
-    which files were processed, so a restart never processes a file twice.
+    Parsed events go to Parquet at ``output``, one folder for each batch; the checkpoint
+    records which files were processed.  A repeated batch replaces its folder, so no
+    line is there twice.
     """
-    lines = read_log_lines(spark, folder, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    parsed = parse.parse_log_lines(lines, ingest_time=ingest_time).select(*STREAM_COLUMNS)
-    writer = parsed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start(output)
+    def parse_lines(lines: DataFrame, batch_id: int) -> None:
+        parsed = parse.parse_log_lines(lines, ingest_time=ingest_time).select(*STREAM_COLUMNS)
+        parsed.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    return follow_log_files(spark, folder, parse_lines, checkpoint, trigger, max_files_per_trigger)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators import codec, parse
 from logtide.schema import DEFAULT_TOPIC
-from logtide.sources.logs import read_log_lines
+from logtide.sources.logs import follow_log_files
 from logtide.sources.tiers import es_options
 from logtide.sources.topic import publish_events
 from logtide.streaming.dual_tier import enrich_to_tiers
@@ -37,9 +37,7 @@ def ship_log_files(spark: SparkSession, folder: str, target: str, checkpoint: st
         events = codec.encode_events(parse.to_wire_events(parse.assign_event_ids(parsed)))
         publish_events(events, target, topic=topic, fmt=fmt)
 
-    writer = (read_log_lines(spark, folder, streaming=True).writeStream.foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return follow_log_files(spark, folder, publish, checkpoint, trigger)
 
 
 def run_log_monitoring(spark: SparkSession, folder: str, topic_target: str, hot_target: str, cold_path: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -240,17 +241,26 @@ def test_tables_folder_is_configured():
     assert os.environ["TEST_DATA_DIR"]
 
 
-def test_splittable_read_gives_the_same_lines_without_numbers(spark, tmp_path):
-    folder = tmp_path / "logs" / "hostB"
-    folder.mkdir(parents=True)
-    # Made-up file with repeated lines and mixed line endings.
-    (folder / "y.log").write_bytes(b"same\r\nsame\nother\rb\xffc\n")
-    whole = read_log_lines(spark, str(tmp_path / "logs"))
-    split = read_log_lines(spark, str(tmp_path / "logs"), splittable=True)
-    assert sorted((r.file_path, r.line) for r in split.collect()) == sorted(
-        (r.file_path, r.line) for r in whole.collect())
-    ids = parse.assign_event_ids(parse.parse_log_lines(split)).select("event_id").collect()
-    assert len({r.event_id for r in ids}) == 4
+def test_large_files_are_read_in_splits_with_the_same_lines_and_numbers(spark, tmp_path):
+    """Made-up files with all line ends, byte-order marks and bytes that are no UTF-8."""
+    (tmp_path / "logs" / "deep").mkdir(parents=True)
+    body = b"".join(b"line %d \xc3\xa9 \xff" % i + (b"\r\n", b"\n", b"\r", b"\n\n", b"\r\r\n")[i % 5] for i in range(3000))
+    files = {"a": b"\xef\xbb\xbf" + body, "deep/b": body + b"last", "c": b"", "d": b"\n", "e": b"\xef\xbb\xbf", "f": b"\xef\xbb\xbfx", "g": b"one\r", "h": b"\r\n\r\n"}
+    for name, content in files.items():
+        (tmp_path / "logs" / name).write_bytes(content)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = read_log_lines(spark, str(tmp_path / "logs"), whole_file_bytes=3).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = set()
+    for name, content in files.items():
+        lines = re.split("\r\n|\r|\n", content.decode("utf-8", "ignore"))
+        want |= {("/" + name, i + 1, line) for i, line in enumerate(lines[:-1] if lines[-1] == "" else lines)}
+    assert {tuple(r) for r in split} == want and len(split) == len(want)
+    whole = read_log_lines(spark, str(tmp_path / "logs")).collect()
+    assert {tuple(r) for r in whole} == want and len(whole) == len(want)
 
 
 def test_read_hot_tier_query_matching_nothing_keeps_schema(spark, data_root):
