@@ -6,7 +6,7 @@ report their results as DataFrames; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -57,7 +57,7 @@ def metric_profile_clusters(df: DataFrame, k: int = 4, seed: int = 42, outlier_s
             .withColumn("outlying", F.col("cluster_share") < F.lit(outlier_share)))
 
 
-def _classifier_pipeline(seed: int) -> Pipeline:
+def _classifier_pipeline(seed: int, **forest: str) -> Pipeline:
     raw = [f"_{m}" for m in NUMERIC_METRICS]
     filled = [f"{c}_f" for c in raw]
     return Pipeline(stages=[
@@ -68,7 +68,7 @@ def _classifier_pipeline(seed: int) -> Pipeline:
         VectorAssembler(inputCols=["_sev_v", "_type_v", "_msg_len", *filled], outputCol="_features"),
         StringIndexer(inputCol="ai_category", outputCol="_label", stringOrderType="alphabetAsc"),
         RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                               numTrees=40, maxDepth=8, seed=seed),
+                               numTrees=40, maxDepth=8, seed=seed, **forest),
     ])
 
 
@@ -99,6 +99,15 @@ def train_event_classifier(df: DataFrame, seed: int = 7, test_share: float = 0.2
     return model, classification_report(predicted, "ai_category", "predicted")
 
 
+def fit_balanced_classifier(df: DataFrame, seed: int = 7) -> PipelineModel:
+    """The same forest fitted on all labelled rows, each label with the same total weight, so that rare labels count too."""
+    labelled = _classifier_inputs(df.where(F.col("ai_category").isin(*AI_CATEGORIES)))
+    sizes = labelled.groupBy("ai_category").agg((1 / F.count("*")).alias("_share"))
+    largest = F.max("_share").over(Window.partitionBy())  # over one row for each label
+    weights = sizes.select("ai_category", (F.col("_share") / largest).alias("_weight"))
+    return _classifier_pipeline(seed, weightCol="_weight").fit(labelled.join(weights, "ai_category"))
+
+
 def label_with_classifier(df: DataFrame, model) -> DataFrame:
     """Replace ai_category with the label a trained classifier predicts; other columns unchanged."""
     labels = model.stages[4].labels

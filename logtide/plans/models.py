@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import models
-from logtide.plans.tables import archive_events, utc
+from logtide.plans.tables import archive_events, topic_stream, utc
 from logtide.sources.sizing import run_dir
+from logtide.streaming import labelling
+from logtide.streaming.runner import available_now
 
 # Stored labels before this processing time came from a random placeholder.
 MODEL_LABELS_SINCE = utc(2026, 10, 10)
@@ -27,3 +29,17 @@ def train_event_classifier(spark: SparkSession, tables_dir: str, since=MODEL_LAB
     model, report = models.train_event_classifier(rows)
     model.write().overwrite().save(model_path or f"{run_dir(spark, 'event-classifier')}/model")
     return report
+
+
+def stream_model_labels(spark: SparkSession, tables_dir: str, start=utc(2026, 10, 10), end=utc(2026, 10, 25)) -> DataFrame:
+    """The topic stream, labelled by a model trained on the archive rows processed from ``start`` to before ``end``.
+
+    The model, and a report of its quality on later archive rows, are saved in the run's folder.
+    """
+    root = run_dir(spark, "model-labels")
+    history = archive_events(spark, tables_dir)
+    trained = (F.col("processing_time") >= F.lit(start)) & (F.col("processing_time") < F.lit(end))
+    models.fit_balanced_classifier(history.where(trained)).write().save(f"{root}/model")
+    labelling.label_quality(history.where(F.col("processing_time") >= F.lit(end)), f"{root}/model").write.parquet(f"{root}/quality")
+    labelling.start_labels(topic_stream(spark, tables_dir), f"{root}/model", f"{root}/labels", f"{root}/ckpt", available_now()).awaitTermination()
+    return spark.read.schema(labelling.LABELS).parquet(f"{root}/labels")

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtide.plans.tables import archive_events, stream_path
+from logtide.plans.tables import archive_events, sink_offsets, stream_path, topic_messages, utc
 from logtide.schema import DEFAULT_EVENT_TYPE_SELECTION, DEFAULT_SEVERITY_SELECTION, ENRICHED_SCHEMA
 from logtide.sources import tiers
 from logtide.sources.sizing import run_dir
+from logtide.streaming import restore
 from logtide.streaming.live import live_snapshot, read_snapshot
 from logtide.streaming.runner import available_now
 
@@ -61,3 +62,11 @@ def live_latest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     q.awaitTermination()
     snap = read_snapshot(spark, f"{root}/snapshot")
     return snap if snap is not None else spark.createDataFrame([], ENRICHED_SCHEMA)
+
+
+def restore_hot_tier(spark: SparkSession, tables_dir: str, since=utc(2026, 10, 15)) -> DataFrame:
+    """The hot tier rebuilt from the archive and from the messages that the archive lacks."""
+    root = run_dir(spark, "restore")
+    restore.restore_hot_tier(archive_events(spark, tables_dir), topic_messages(spark, tables_dir), sink_offsets(spark, tables_dir),
+                             f"{root}/hot", f"{root}/positions", since)
+    return tiers.read_hot_tier(spark, f"{root}/hot")
