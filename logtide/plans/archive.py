@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import aggregates as agg
-from logtide.operators import dedupe, scoring
-from logtide.plans.tables import archive_events, hot_events, table_path, utc
-from logtide.schema import ENRICHED_COLUMNS
+from logtide.operators import dedupe, learning, rollup, scoring
+from logtide.plans.tables import archive_events, hot_events, stream_path, table_path, utc
+from logtide.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA
+from logtide.sources.sizing import run_dir
 from logtide.sources.tiers import read_cold_tier as load_cold_tier
+from logtide.streaming import monitors
+from logtide.streaming.runner import available_now
 
 BASELINE_CUTOFF = utc(2026, 10, 15)
 HOT_RETENTION_START = utc(2026, 10, 15)
@@ -67,6 +70,27 @@ def distinct_users_by_service(spark: SparkSession, tables_dir: str) -> DataFrame
     return agg.approx_distinct_users(archive_events(spark, tables_dir))
 
 
+def rollup_history(spark: SparkSession, tables_dir: str, start=utc(2026, 10, 5, 6), end=utc(2026, 10, 19, 18)) -> DataFrame:
+    """Volume, errors, users and latency percentiles per service for a range of hours, from an hourly rollup.
+
+    The rollup follows the archive's files: each run adds those that are new to it.
+    """
+    root = run_dir(spark, "rollup")
+    history = spark.readStream.schema(ENRICHED_SCHEMA).parquet(stream_path(tables_dir, "archive_events"))
+    monitors.start_count_log(history, rollup.hourly_rollup, f"{root}/hours", f"{root}/ckpt", rollup.KEYS, available_now(),
+                             merges=rollup.MERGES).awaitTermination()
+    hours = monitors.read_count_log(spark, f"{root}/hours", rollup.KEYS, merges=rollup.MERGES)
+    return rollup.range_report(hours, start, end)
+
+
+def learning_baseline_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived event scored against what its service's metrics were at that hour of the week on earlier days."""
+    parts = f"{run_dir(spark, 'learning')}/parts"
+    history = archive_events(spark, tables_dir)
+    learning.learn_days(history, parts)
+    return learning.score_days(history, spark.read.schema(learning.PARTS).parquet(parts))
+
+
 def daily_service_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily volume, errors, anomalies, mean latency and distinct users per service."""
     return agg.daily_scorecard(archive_events(spark, tables_dir))
