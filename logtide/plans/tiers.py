@@ -9,7 +9,7 @@ from logtide.plans.tables import archive_events, sink_offsets, stream_path, topi
 from logtide.schema import DEFAULT_EVENT_TYPE_SELECTION, DEFAULT_SEVERITY_SELECTION, ENRICHED_SCHEMA
 from logtide.sources import tiers
 from logtide.sources.sizing import run_dir
-from logtide.streaming import restore
+from logtide.streaming import restore, word_index
 from logtide.streaming.live import live_snapshot, read_snapshot
 from logtide.streaming.runner import available_now
 
@@ -70,3 +70,10 @@ def restore_hot_tier(spark: SparkSession, tables_dir: str, since=utc(2026, 10, 1
     restore.restore_hot_tier(archive_events(spark, tables_dir), topic_messages(spark, tables_dir), sink_offsets(spark, tables_dir),
                              f"{root}/hot", f"{root}/positions", since)
     return tiers.read_hot_tier(spark, f"{root}/hot")
+
+
+def index_event_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word index after all stored events have streamed past."""
+    root = run_dir(spark, "words")
+    word_index.start_word_index(hot_stream(spark, tables_dir), f"{root}/index", f"{root}/ckpt", available_now()).awaitTermination()
+    return word_index.read_word_index(spark, f"{root}/index")

@@ -12,7 +12,7 @@ from logtide.plans.tables import archive_events, sink_offsets, stream_path, topi
 from logtide.schema import ENRICHED_COLUMNS
 from logtide.sources import topic as topic_io
 from logtide.sources.sizing import run_dir
-from logtide.streaming import dedupe, monitors
+from logtide.streaming import dedupe, live_incidents, monitors
 from logtide.streaming.dual_tier import resume_dual_tier, run_dual_tier
 from logtide.streaming.runner import available_now
 from logtide.sources.tiers import read_cold_tier
@@ -150,14 +150,30 @@ def stream_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/alerts").select(*monitors.ALERT_COLUMNS)
 
 
+def partition_streams(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    """One stream for each partition of the topic."""
+    partitions = topic_messages(spark, tables_dir).select("partition").distinct().orderBy("partition").collect()
+    return [topic_stream(spark, tables_dir).where(F.col("partition") == r.partition) for r in partitions]
+
+
 def stream_dedupe_events(spark: SparkSession, tables_dir: str, within_minutes: int = 60) -> DataFrame:
     """The topic stream without resent copies, by the final decision on each message."""
     root = run_dir(spark, "dedupe")
-    partitions = [r.partition for r in topic_messages(spark, tables_dir).select("partition").distinct().orderBy("partition").collect()]
-    streams = [topic_stream(spark, tables_dir).where(F.col("partition") == p) for p in partitions]
-    if streams:
-        dedupe.start_dedupe(streams, f"{root}/decisions", f"{root}/ckpt", within_minutes, trigger=available_now()).awaitTermination()
-    return dedupe.read_kept(spark, f"{root}/decisions") if streams else spark.createDataFrame([], "partition int, offset long, event_id string")
+    streams = partition_streams(spark, tables_dir)
+    if not streams:
+        return spark.createDataFrame([], "partition int, offset long, event_id string")
+    dedupe.start_dedupe(streams, f"{root}/decisions", f"{root}/ckpt", within_minutes, trigger=available_now()).awaitTermination()
+    return dedupe.read_kept(spark, f"{root}/decisions")
+
+
+def stream_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each service's incidents on the topic stream, those still open at its end included."""
+    root = run_dir(spark, "incidents")
+    streams = partition_streams(spark, tables_dir)
+    if not streams:
+        return spark.createDataFrame([], "service_name string, incident_start timestamp, incident_end timestamp, alerts long, critical long")
+    live_incidents.start_incidents(streams, f"{root}/reports", f"{root}/ckpt", trigger=available_now()).awaitTermination()
+    return live_incidents.read_incidents(spark, f"{root}/reports").drop("over")
 
 
 def baseline_stream_scores(spark: SparkSession, tables_dir: str, cutoff=utc(2026, 10, 15)) -> DataFrame:

@@ -7,7 +7,6 @@ then brings an earlier copy, a correction takes back the later one, so readers o
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,9 +15,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from logtide.functions.timebuckets import seconds_between
 from logtide.operators.codec import decode_events
-
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from logtide.streaming.keyed import joined_partitions, start_keyed
 
 
 class _Copies(StatefulProcessor):
@@ -69,27 +66,15 @@ def start_dedupe(partitions: Sequence[DataFrame], output: str, checkpoint: str,
     state is released once the slowest partition is ``within_minutes`` past its last copy; one that brings no
     messages at all therefore holds all state.  A topic that gains partitions needs a new query.
     """
-    spark = partitions[0].sparkSession
-    delay = f"{within_minutes} minutes"
-    # Of several watermarks in a query, Spark goes by the lowest.
-    streams = [p.select("partition", "offset", F.col("timestamp").alias("_broker_ts"), "value").withWatermark("_broker_ts", delay) for p in partitions]
-    decoded = decode_events(reduce(DataFrame.unionByName, streams), keep=["partition", "offset", "_broker_ts"]).select(
+    messages = joined_partitions(partitions, f"{within_minutes} minutes")
+    decoded = decode_events(messages, keep=["partition", "offset", "_broker_ts"]).select(
         "partition", "offset", F.unix_micros("_broker_ts").alias("time"), "event_id")
     # A message without an id is a group of its own.
     alone = F.when(F.col("event_id").isNull(), F.struct("partition", "offset"))
     decisions = (decoded.withColumn("alone", alone).groupBy("event_id", "alone")
                  .transformWithStateInPandas(_Copies(within_minutes * 60_000_000), "partition int, offset long, event_id string, kept boolean",
                                              outputMode="Append", timeMode="EventTime"))
-    writer = decisions.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)  # the query keeps the settings it started with
-    try:
-        return (writer.trigger(**trigger) if trigger else writer).start(output)
-    finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+    return start_keyed(decisions, output, checkpoint, trigger)
 
 
 def read_kept(spark: SparkSession, output: str) -> DataFrame:
