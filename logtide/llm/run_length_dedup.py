@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -83,18 +83,24 @@ def repeated_ranges(blocks: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, "text", 1 << 20):
                 _, offsets, _, paths = _paths(part, size)
-                owner = pa.array(np.searchsorted(offsets, paths.starts, side="right") - 1)
+                owner = np.searchsorted(offsets, paths.starts, side="right") - 1
+                docs, homes = (part.column(c).to_numpy()[owner] for c in ("doc_id", "block"))
+                # A path counts once for each block, however often a passage or line is there.
+                order = np.lexsort([docs, homes, paths.keys])
+                keys, homes = paths.keys[order], homes[order]
+                first = np.flatnonzero((np.diff(keys, prepend=keys[:1] ^ np.uint64(1)) != 0) | (np.diff(homes, prepend=-1) != 0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(paths.anchors.view(np.int64)), pa.array(paths.keys.view(np.int64)),
-                     part.column("doc_id").take(owner), part.column("block").take(owner)], ["anchor", "path", "doc_id", "block"])
+                    [pa.array(paths.anchors[order[first]].view(np.int64)), pa.array(keys[first].view(np.int64)), pa.array(docs[order[first]]),
+                     pa.array(homes[first]), pa.array(np.diff(np.append(first, len(order))))], ["anchor", "path", "doc_id", "block", "times"])
 
     found = (blocks.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"), "text", F.col("_block").alias("block"))
-             .mapInArrow(find, "anchor long, path long, doc_id long, block long"))
+             .mapInArrow(find, "anchor long, path long, doc_id long, block long, times long"))
     place = F.struct("doc_id", "block")
-    anchors = (found.groupBy("anchor").agg(F.count("*").alias("total"), F.min("path").alias("low"), F.max("path").alias("high"))
-               .where("total > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches")))
-    paths = (found.join(anchors, "anchor").groupBy("anchor", "path", "block", "branches").agg(F.min("doc_id").alias("doc_id"))
-             .checkpoint())
+    # All that concerns an anchor is told from one shuffle by anchor.
+    alike = Window.partitionBy("anchor")
+    paths = (found.select("anchor", "path", "doc_id", "block", F.sum("times").over(alike).alias("total"),
+                          (F.min("path").over(alike) != F.max("path").over(alike)).alias("branches"))
+             .where("total > 1").groupBy("anchor", "path", "block", "branches").agg(F.min("doc_id").alias("doc_id")).checkpoint())
     firsts = paths.groupBy("anchor", "path", "branches").agg(F.min(place).alias("first"))
     later = (paths.join(firsts.select("path", "first"), "path").where(F.col("block") != F.col("first.block"))
              .select("block", "path", F.lit(0).alias("low"), F.lit(_WHOLE).alias("high")))
