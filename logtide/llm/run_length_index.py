@@ -88,9 +88,14 @@ class RunLengthIndex:
         count, runs = len(patterns), len(self.heads)
         run, row = np.zeros(count, np.int64), np.zeros(count, np.int64)
         position, matched = np.full(count, self.first[0]), np.zeros(count, np.int64)
-        found_pattern, found_place = [], []
+        found_pattern, found_place = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        going = np.arange(count)
         for step in range(int(lengths.max())):
-            live = np.flatnonzero(lengths > step)
+            # A pattern is done when the letters left cannot make its match long enough.
+            left = lengths[going] - step
+            going = live = going[(left > 0) & (matched[going] + left >= size)]
+            if not len(live):
+                break
             at = ends[live] - 1 - step
             letter = data[at].astype(np.int64)
             stay = self.letters[run[live]] == letter
@@ -114,7 +119,7 @@ class RunLengthIndex:
             run[live] = np.searchsorted(self.heads, row[live], side="right") - 1
             position[live] -= 1
             matched[live] += 1
-            np.maximum(matched, 0, out=matched)
+            matched[going] = np.maximum(matched[going], 0)
             hit = live[matched[live] >= size]
             found_pattern.append(hit)
             found_place.append(lengths[hit] - 1 - step)
