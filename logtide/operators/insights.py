@@ -60,7 +60,8 @@ def silent_services(df: DataFrame, factor: int = 5) -> DataFrame:
     newest = df.agg(F.max(F.when(F.col("service_name").isNotNull(), F.col("timestamp")))).first()[0]
     length = F.unix_micros(F.coalesce("silent_until", F.lit(newest).cast("timestamp"))) - F.unix_micros("silent_from")
     return (within.unionByName(between).join(pace, "service_name").withColumn("_length", length)
-            .where(F.col("_length") * F.col("_gaps") > F.col("_span") * factor)
+            # As decimals: microseconds times a count of events can pass 64 bits.
+            .where(F.col("_length").cast("decimal(19,0)") * F.col("_gaps").cast("decimal(18,0)") > F.col("_span").cast("decimal(19,0)") * F.lit(factor))
             .select("service_name", "silent_from", "silent_until", (F.col("_length") / 1e6).alias("silence_seconds"),
                     (F.col("_span") / F.col("_gaps") / 1e6).alias("usual_gap_seconds")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators.enrich import enrich_payloads
+from logtide.schema import DEFAULT_TOPIC
 from logtide.sources.tiers import read_positions, write_cold_tier, write_hot_tier
 from logtide.sources.topic import read_event_stream
 from logtide.streaming.runner import await_all
@@ -36,9 +37,10 @@ def run_dual_tier(events: DataFrame, hot_target: str, cold_path: str, checkpoint
 def enrich_to_tiers(spark: SparkSession, topic_source: str, hot_target: str, cold_path: str,
                     checkpoint_root: str, topic_format: str = "kafka", starting_offsets="latest",
                     trigger: dict | None = None, hot_format: str = "parquet",
-                    hot_options: dict[str, str] | None = None, glob: str | None = None, wait: bool = True):
+                    hot_options: dict[str, str] | None = None, glob: str | None = None, wait: bool = True,
+                    topic: str = DEFAULT_TOPIC):
     """The streaming job: monitoring topic -> enriched, scored events -> hot and cold tiers."""
-    messages = read_event_stream(spark, topic_source, starting_offsets=starting_offsets,
+    messages = read_event_stream(spark, topic_source, topic, starting_offsets=starting_offsets,
                                  fmt=topic_format, glob=glob, checkpoint=checkpoint_root)
     return run_dual_tier(enrich_payloads(messages), hot_target, cold_path, checkpoint_root,
                          trigger=trigger, hot_format=hot_format, hot_options=hot_options, wait=wait)

@@ -372,3 +372,19 @@ def test_long_payloads_decode(spark):
     long = '{"message":"' + r'a \"1\" 2 ' * 200_000 + '","event_id":"long","details":{"n":7}}'
     rows = spark.createDataFrame([(bytearray(t.encode()),) for t in (many, long)], "value binary")
     assert {r.event_id for r in codec.decode_events(rows).collect()} == {"many", "long"}
+
+
+def test_silence_of_a_service_with_very_many_events(spark):
+    """Made-up times: a hundred a second for a day, then weeks without any while another service goes on."""
+    from logtide.operators.insights import silent_services
+    busy = spark.range(8_000_000).select(F.timestamp_micros(F.col("id") * 10_000 + 1_790_000_000_000_000).alias("timestamp"), F.lit("busy").alias("service_name"))
+    other = spark.range(2).select(F.timestamp_micros(F.col("id") * 4_000_000_000_000 + 1_790_000_000_000_000).alias("timestamp"), F.lit("other").alias("service_name"))
+    found = silent_services(busy.unionByName(other)).collect()
+    assert [(r.service_name, r.silent_until) for r in found] == [("busy", None)]
+
+
+def test_topic_monitoring_arguments():
+    from logtide.streaming.topic_monitoring import arguments
+    given = arguments(["b1:9092", "site_events", "search:9201", "s3a://archive", "/ckpt"])
+    assert (given.brokers, given.topic, given.hot, given.cold, given.checkpoints) == ("b1:9092", "site_events", "search:9201", "s3a://archive", "/ckpt")
+    assert (given.index, given.from_start) == ("monitoring_data", False)
