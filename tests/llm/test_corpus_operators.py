@@ -7,8 +7,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -163,6 +165,25 @@ def test_one_long_vector_hides_no_neighbours(spark):
     assert hits / (75 * 20) >= 0.9
 
 
+def test_neighbour_search_holds_one_block_at_a_time():
+    random_numbers = np.random.default_rng(8)
+
+    def batches():
+        for block in range(40):
+            for turn, asks in enumerate((False, False, True, True, True)):
+                vectors = pa.FixedSizeListArray.from_arrays(random_numbers.standard_normal(64 * 2000), 64).cast(pa.list_(pa.float64()))
+                leaves = pa.FixedSizeListArray.from_arrays(np.full(2000, block), 1).cast(pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([np.full(2000, block), pa.array([asks] * 2000), np.arange(2000) + 2000 * turn, vectors, leaves],
+                                                 ["block", "asks", "id", "v", "leaf"])
+
+    tracemalloc.start()
+    found = sum(len(batch) for batch in neighbours.rank_blocks(batches(), 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The 400,000 vectors take 200 MB.
+    assert found == 40 * 3 * 2000 * 5 and peak < 80e6
+
+
 def test_packing_places_every_token_once(spark):
     sizes = [None, 0, 1, 20_000, 8192, *[random.Random(i).randint(1, 3000) for i in range(500)]]
     packed = packing.pack_documents(spark.createDataFrame(list(enumerate(sizes)), "doc_id long, n_tokens long")).toPandas()
