@@ -99,13 +99,19 @@ def train_event_classifier(df: DataFrame, seed: int = 7, test_share: float = 0.2
     return model, classification_report(predicted, "ai_category", "predicted")
 
 
-def fit_balanced_classifier(df: DataFrame, seed: int = 7) -> PipelineModel:
-    """The same forest fitted on all labelled rows, each label with the same total weight, so that rare labels count too."""
+def balanced_inputs(df: DataFrame) -> DataFrame:
+    """All labelled rows as classifier inputs, with a _weight that gives each label the same total."""
     labelled = _classifier_inputs(df.where(F.col("ai_category").isin(*AI_CATEGORIES)))
     sizes = labelled.groupBy("ai_category").agg((1 / F.count("*")).alias("_share"))
     largest = F.max("_share").over(Window.partitionBy())  # over one row for each label
     weights = sizes.select("ai_category", (F.col("_share") / largest).alias("_weight"))
-    return _classifier_pipeline(seed, weightCol="_weight").fit(labelled.join(weights, "ai_category"))
+    # Rows stay where they are: dealt by label, one task would get all rows of the commonest.
+    return labelled.join(F.broadcast(weights), "ai_category")
+
+
+def fit_balanced_classifier(df: DataFrame, seed: int = 7) -> PipelineModel:
+    """The same forest fitted on all labelled rows, each label with the same total weight, so that rare labels count too."""
+    return _classifier_pipeline(seed, weightCol="_weight").fit(balanced_inputs(df))
 
 
 def label_with_classifier(df: DataFrame, model) -> DataFrame:

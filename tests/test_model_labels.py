@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from logtide.operators.models import fit_balanced_classifier
+from logtide.operators.models import balanced_inputs, fit_balanced_classifier
 from logtide.plans import models
 from logtide.plans.tables import archive_events, topic_messages, utc
 from logtide.schema import AI_CATEGORIES
@@ -26,3 +26,15 @@ def test_model_beats_a_constant_answer_on_later_rows(spark, sf001, tmp_path):
     fit_balanced_classifier(history.where((F.col("processing_time") >= F.lit(utc(2026, 10, 10))) & (F.col("processing_time") < split))).write().save(str(tmp_path / "m"))
     quality = labelling.label_quality(history.where(F.col("processing_time") >= split), str(tmp_path / "m")).where("test_rows > 0").collect()
     assert sum(r.recall for r in quality) / len(quality) > 1 / len(quality) + 0.1
+
+
+def test_training_rows_are_not_dealt_by_label(spark, sf001):
+    events = archive_events(spark, sf001).where(F.col("ai_category").isNotNull()).repartition(8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        rows = balanced_inputs(events)
+        per_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(per_task) == 8 and max(per_task) < sum(per_task) / 4
