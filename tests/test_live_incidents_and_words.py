@@ -6,7 +6,9 @@ import collections
 import datetime as dt
 import os
 import re
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,33 @@ def test_incidents_while_partitions_lag(spark, tmp_path):
                     {(0, 4, 1, True), (30, 1, 0, True), (120, 1, 0, False)}]
 
 
+def test_one_timer_holds_all_open_incidents_of_a_service():
+    class Held(list):
+        exists, get = list.__len__, list.copy
+
+        def put(self, rows):
+            self[:] = rows
+
+    class Handle:
+        def __init__(self):
+            self.timers = []
+
+        def getListState(self, *_):
+            return Held()
+
+        def registerTimer(self, at):
+            self.timers.append(at)
+
+    apart = 3_600_000_000
+    alerts = pd.DataFrame({"service_name": "s", "first": [i * apart for i in range(500)], "last": [i * apart for i in range(500)], "alerts": 1, "critical": 0})
+    handle, service = Handle(), live_incidents._Incidents(300_000_000)
+    service.init(handle)
+    assert len(pd.concat(service.handleInputRows(("s",), iter([alerts]), None))) == 500 and handle.timers == [1]
+    watermark = SimpleNamespace(getCurrentWatermarkInMs=lambda: 399 * apart // 1000 + 1)
+    over = pd.concat(service.handleExpiredTimer(("s",), watermark, SimpleNamespace(getExpiryTimeInMs=lambda: 1)))
+    assert len(over) == 400 and over["over"].all() and handle.timers == [1, 400 * apart // 1000 + 1]
+
+
 def words(message: str) -> set[str]:
     return {w for w in re.split(r"[^\w]|_", message.lower()) if w}
 
