@@ -1,63 +1,27 @@
 """Dropping resent copies from the topic stream, in whatever order its partitions arrive.
 
-The recent copies of each event id are Spark keyed state.  Messages are decided as they arrive.  If a slower partition
-then brings an earlier copy, a correction takes back the later one, so readers of the output see the final decision.
+Time is cut into slices shorter than the time within which a copy counts as resent.  Of the copies of an event in one slice
+only the first can be kept, and it is if the last copy before the slice is far enough back.  So the stream keeps the
+first and last copy for each event and slice, and reports them whenever they change.  An earlier copy from a slower
+partition changes them too, so readers of the output see the final decision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from logtide.functions.timebuckets import seconds_between
 from logtide.operators.codec import decode_events
 from logtide.streaming.keyed import joined_partitions, start_keyed
 
-
-class _Copies(StatefulProcessor):
-    """Keeps each copy that has no other at most `within` microseconds before it."""
-
-    def __init__(self, within: int):
-        self.within = within
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.copies = handle.getListState("copies", "time long, partition int, offset long, kept boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows))
-        event_id = new["event_id"].iloc[0]
-        if event_id is None:  # a message without an id has no copies
-            yield new.assign(kept=True)[["partition", "offset", "event_id", "kept"]]
-            return
-        known = {c[:3]: c[3] for c in self.copies.get()} if self.copies.exists() else {}
-        copies = sorted({*known, *zip(new["time"].tolist(), new["partition"].tolist(), new["offset"].tolist())})
-        decided, before = [], None
-        for copy in copies:
-            decided.append((*copy, before is None or copy[0] - before > self.within))
-            before = copy[0]
-        self.copies.put(decided)
-        # The watermark stays `within` behind the slowest partition, so no copy can follow once it has passed the last one.
-        self.handle.registerTimer(before // 1000 + 1)
-        said = [(p, o, event_id, kept) for t, p, o, kept in decided if kept != known.get((t, p, o), False)]
-        if said:
-            yield pd.DataFrame(said, columns=["partition", "offset", "event_id", "kept"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if max(c[0] for c in self.copies.get()) // 1000 < expiredTimerInfo.getExpiryTimeInMs():
-            self.copies.clear()
-        return iter(())
-
-    def close(self) -> None:
-        pass
+_REPORT = "event_id string, slice timestamp, first struct<time:long,partition:int,offset:long>, last long"
 
 
 def start_dedupe(partitions: Sequence[DataFrame], output: str, checkpoint: str, within_minutes: int = 60, trigger: dict | None = None):
-    """Start a query that decides for each message whether it is a resent copy; see ``read_kept`` for its output.
+    """Start a query that finds which messages are resent copies; see ``read_kept`` for its output.
 
     A message is dropped when an earlier one with the same event_id was appended at most ``within_minutes`` before it.
     Messages without an event_id are all kept.  Earlier means by broker time, then partition, then offset.
@@ -66,21 +30,27 @@ def start_dedupe(partitions: Sequence[DataFrame], output: str, checkpoint: str,
     state is released once the slowest partition is ``within_minutes`` past its last copy; one that brings no
     messages at all therefore holds all state.  A topic that gains partitions needs a new query.
     """
-    messages = joined_partitions(partitions, f"{within_minutes} minutes")
-    decoded = decode_events(messages, keep=["partition", "offset", "_broker_ts"]).select(
-        "partition", "offset", F.unix_micros("_broker_ts").alias("time"), "event_id")
+    # A slice and the watermark's delay together make up ``within_minutes``.
+    messages = joined_partitions(partitions, f"{within_minutes * 54} seconds")
+    decoded = decode_events(messages, keep=["partition", "offset", "_broker_ts"])
     # A message without an id is a group of its own.
-    alone = F.when(F.col("event_id").isNull(), F.struct("partition", "offset"))
-    decisions = (decoded.withColumn("alone", alone).groupBy("event_id", "alone")
-                 .transformWithStateInPandas(_Copies(within_minutes * 60_000_000), "partition int, offset long, event_id string, kept boolean",
-                                             outputMode="Append", timeMode="EventTime"))
-    return start_keyed(decisions, output, checkpoint, trigger)
-
-
-def read_kept(spark: SparkSession, output: str) -> DataFrame:
-    """The messages kept so far, by the last decision on each: partition, offset, event_id."""
-    decisions = spark.read.schema("partition int, offset long, event_id string, kept boolean").parquet(output)
-    return decisions.groupBy("partition", "offset", "event_id").agg(F.min("kept").alias("kept")).where("kept").drop("kept")
+    alone = F.when(F.col("event_id").isNull(), F.struct("partition", "offset")).alias("alone")
+    copy = F.struct(F.unix_micros("_broker_ts").alias("time"), "partition", "offset")
+    reports = (decoded.groupBy("event_id", alone, F.window("_broker_ts", f"{within_minutes * 6} seconds"))
+               .agg(F.min(copy).alias("first"), F.max(F.unix_micros("_broker_ts")).alias("last"))
+               .select("event_id", F.col("window.start").alias("slice"), "first", "last"))
+    return start_keyed(reports, output, checkpoint, trigger, updates=True)
+
+
+def read_kept(spark: SparkSession, output: str, within_minutes: int = 60) -> DataFrame:
+    """The messages kept so far, by all copies seen: partition, offset, event_id."""
+    reports = spark.read.schema(_REPORT).parquet(output)
+    slices = (reports.where(F.col("event_id").isNotNull()).repartition("event_id").groupBy("event_id", "slice")
+              .agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    before = F.lag("last").over(Window.partitionBy("event_id").orderBy("slice"))
+    kept = slices.withColumn("before", before).where(F.col("before").isNull() | (F.col("first.time") - F.col("before") > within_minutes * 60_000_000))
+    without_id = reports.where(F.col("event_id").isNull()).select("first.partition", "first.offset", "event_id").distinct()
+    return kept.select("first.partition", "first.offset", "event_id").unionByName(without_id)
 
 
 def batch_dedupe(decoded: DataFrame, within_minutes: int = 60) -> DataFrame:

@@ -171,6 +171,14 @@ def test_an_earlier_copy_from_a_slow_partition_takes_back_the_later_one(spark, t
     assert states[0] >= 2 and states[2] <= 2  # a, b and c are released once both partitions are an hour past them
 
 
+def test_copies_close_together_share_one_row_of_state(spark, tmp_path):
+    from logtide.schema import TOPIC_SCHEMA
+    noon = dt.datetime(2026, 10, 1, 12, tzinfo=dt.timezone.utc)
+    made = [(None, bytearray(b'{"event_id":"a"}'), "monitoring_logs", 0, i, noon + dt.timedelta(seconds=i), 1) for i in range(300)]  # made-up messages
+    got, states = _dedupe_waves(spark, str(tmp_path), [spark.createDataFrame(made, TOPIC_SCHEMA)], TOPIC_SCHEMA)
+    assert [tuple(r) for r in got.collect()] == [(0, 0, "a")] and states == [1]
+
+
 def test_live_snapshot_over_out_of_order_batches(spark, sf001, tmp_path):
     from logtide.schema import DEFAULT_EVENT_TYPE_SELECTION, DEFAULT_SEVERITY_SELECTION, ENRICHED_SCHEMA
     from logtide.streaming.live import live_snapshot, read_snapshot
